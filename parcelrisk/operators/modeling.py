@@ -45,15 +45,25 @@ def split_feature_types(columns: list[str]) -> tuple[list[str], list[str]]:
 
 
 # Boosted-trees settings: 800 trees of depth 4, rate 0.03, row and column
-# sampling 0.9, seed 42; MLlib's per-node instance minimum stands in for a
-# minimum child weight.
+# sampling 0.9, seed 42.
 BOOSTING = dict(maxIter=800, maxDepth=4, stepSize=0.03, subsamplingRate=0.9,
-                featureSubsetStrategy="0.9", minInstancesPerNode=5, seed=42, maxBins=32)
+                featureSubsetStrategy="0.9", seed=42, maxBins=32)
+# Minimum child weight in log-loss Hessian units.  A row of weight w near
+# p = 0.5 carries Hessian 0.25 * w, so each child needs about 4x this much
+# instance weight; MLlib takes it as a fraction of the total weight.
+MIN_CHILD_HESSIAN = 5.0
 LOGISTIC_MAX_ITER = 2000
 # Largest vocabulary one categorical column may bring to the driver.
 MAX_CATEGORIES = 100_000
 
 
+def _slot_flag(pos: Column):
+    """Element function for ``transform``: 1.0 at slot ``pos``, else 0.0 (null pos: none)."""
+    def flag(i):
+        return F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0))
+    return flag
+
+
 @dataclass
 class Preprocessor:
     """Fitted statistics: medians, modes, scaling and category vocabularies."""
@@ -104,8 +114,7 @@ class Preprocessor:
             base = min(mapping.values())
             lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v - base))])
             pos = F.when(value.isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, value))
-            pieces.append(F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                                      lambda i, p=pos: F.when(i == p, F.lit(1.0)).otherwise(F.lit(0.0))))
+            pieces.append(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), _slot_flag(pos)))
         return F.concat(*pieces) if len(pieces) > 1 else pieces[0]
 
     def transform(self, df: DataFrame, keep: list[str] | None = None,
@@ -216,6 +225,10 @@ def train_boosted_trees(data: DataFrame, pre: Preprocessor, positive_weight: flo
                         label: str = "is_delayed", params: dict | None = None):
     """Log-loss gradient-boosted trees with positives weighted by ``positive_weight``."""
     p = dict(BOOSTING)
+    n0, n1 = class_counts(data, label)
+    total = n0 + n1 * positive_weight
+    if total > 0:
+        p["minWeightFractionPerNode"] = min(0.49, 4.0 * MIN_CHILD_HESSIAN / total)
     p.update(params or {})
     rows = pre.transform(data.withColumn("__w", weight_column(label, 1.0, positive_weight)),
                          keep=[F.col(label).cast("double").alias("label"), "__w"])

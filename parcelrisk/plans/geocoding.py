@@ -182,4 +182,4 @@ def base_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the feature table (all columns); return the modelled columns."""
-    return tables.feature_table(spark, data_dir).select(*tables.FEATURE_COLUMNS)
+    return tables.build_feature_table(spark, data_dir).select(*tables.FEATURE_COLUMNS)

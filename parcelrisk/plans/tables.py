@@ -96,14 +96,52 @@ def write_feature_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Build, store and re-read the feature table (all base and feature columns).
+FEATURE_INPUTS = ["shop_orders", "buyers", "merchants", "geo_readings", "holiday_calendar"]
 
-    Reading the stored table back cuts the lineage: every consumer scans a
-    Parquet table instead of re-running geocoding and the neighbour search.
+
+def stored_feature_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the feature table of these inputs (and this code version) is stored."""
+    from ..sources import store
+    from ..sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS])
+    return shared_path(spark, "feature_tables", f"{store.code_digest()}-{key}")
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Build the feature table (all base and feature columns) and publish it.
+
+    The table is written to a staging folder and renamed into place, so
+    readers see a complete table or none.  Returns the stored table.
+    """
+    import uuid
+
+    from ..sources import store
+
+    path = path or stored_feature_path(spark, data_dir)
+    stage = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+    feature_rows(spark, data_dir).write.mode("overwrite").parquet(stage)
+    if store.exists(spark, path):
+        # Another build of the same inputs finished first; both are identical.
+        store.remove_staged(spark, stage)
+    elif not store.rename(spark, stage, path) and not store.exists(spark, path):
+        raise RuntimeError(f"could not publish feature table to {path}")
+    return spark.read.parquet(path)
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table of these inputs, built first if there is none.
+
+    Reports, splits and models all read this one Parquet table instead of
+    re-running geocoding and the neighbour search; reading it back also
+    cuts the lineage.
     """
-    path = path or shared_path(spark, "feature_table", unique=True)
-    return write_feature_table(feature_rows(spark, data_dir), path)
+    from ..sources import store
+
+    path = stored_feature_path(spark, data_dir)
+    if store.exists(spark, path):
+        return spark.read.parquet(path)
+    return build_feature_table(spark, data_dir, path)
 
 
 # ---------------------------------------------------------------------------

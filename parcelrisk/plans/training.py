@@ -127,7 +127,7 @@ def rank_results(results: DataFrame) -> DataFrame:
 
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     key = store.fingerprint(spark, [table_path(data_dir, t) for t in RUN_INPUTS])
-    return shared_path(spark, "runs", f"v{RUN_FORMAT}-{key}")
+    return shared_path(spark, "runs", f"v{RUN_FORMAT}-{store.code_digest()}-{key}")
 
 
 def build_lookups(spark: SparkSession, data_dir: str, history: DataFrame, out: str) -> dict:
@@ -331,5 +331,7 @@ def build_location_lookups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def record_training_metadata(spark: SparkSession, run_dir: str) -> DataFrame:
+def training_run_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata of the training run: rows modelled, split sizes, best model, F1, threshold."""
+    run_dir = train_run(spark, data_dir)
     return spark.read.parquet(os.path.join(run_dir, "metadata"))

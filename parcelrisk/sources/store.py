@@ -72,3 +72,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(repr(e).encode())
     return h.hexdigest()[:20]
+
+
+def code_digest() -> str:
+    """Digest of this library's source, so stored results never outlive the code."""
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha256()
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:12]
