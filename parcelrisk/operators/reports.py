@@ -220,3 +220,23 @@ def cleaning_audit(orders: DataFrame, buyers: DataFrame, merchants: DataFrame, g
                  F.col(m).cast("double").alias("value"))
         for i, m in enumerate(steps)]))
     return wide.select(stack.alias("r")).select("r.step", "r.metric", "r.value")
+
+
+def lane_risk_by_month(df: DataFrame, k: int = TOP_LANES) -> DataFrame:
+    """Delayed % and volume per (top lane, month of year), pooled across years."""
+    lanes = with_lane(df)
+    top = top_lanes(df, k).select("shipping_lane")
+    return (lanes.join(F.broadcast(top), "shipping_lane", "left_semi")
+            .groupBy("shipping_lane", "month_num", "month")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 (F.avg("is_delayed") * 100.0).alias("delayed_rate")))
+
+
+def seller_delay_profile(df: DataFrame) -> DataFrame:
+    """Per nearest (proxy) seller: orders, delayed %, mean signed lateness and distance."""
+    return (df.where(F.col("proxy_seller_id").isNotNull())
+            .groupBy("proxy_seller_id", "proxy_seller_state")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 (F.avg("is_delayed") * 100.0).alias("delayed_pct"),
+                 F.avg("late_days_vs_estimate").alias("avg_late_days"),
+                 F.avg("distance_km").alias("avg_distance_km")))

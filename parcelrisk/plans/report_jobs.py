@@ -212,3 +212,25 @@ SELECT CAST(step AS INTEGER) AS step, metric, CAST(value AS DOUBLE) AS value FRO
   UNION ALL SELECT 10, 'modelled_rows', (SELECT count(*) FROM feature_table)
   UNION ALL SELECT 11, 'delayed_pct',
     (SELECT coalesce(avg(is_delayed) * 100.0, 0.0) FROM feature_table))""")
+
+
+def lane_risk_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lane_risk_by_month(_ft(spark, data_dir))
+
+
+LANE_RISK_BY_MONTH_SQL = with_feature_table("""
+SELECT l.shipping_lane, l.month_num, l.month, CAST(count(*) AS BIGINT) AS orders,
+       avg(l.is_delayed) * 100.0 AS delayed_rate
+FROM lanes l WHERE l.shipping_lane IN (SELECT shipping_lane FROM top)
+GROUP BY 1, 2, 3""", extra_ctes=_LANE_COUNTS.format(src="feature_table"))
+
+
+def seller_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seller_delay_profile(_ft(spark, data_dir))
+
+
+SELLER_DELAY_PROFILE_SQL = with_feature_table("""
+SELECT proxy_seller_id, proxy_seller_state, CAST(count(*) AS BIGINT) AS orders,
+       avg(is_delayed) * 100.0 AS delayed_pct, avg(late_days_vs_estimate) AS avg_late_days,
+       avg(distance_km) AS avg_distance_km
+FROM feature_table WHERE proxy_seller_id IS NOT NULL GROUP BY 1, 2""")
