@@ -5,6 +5,8 @@ History for every fallback is the whole stored feature table, never a slice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import geo, lookups, scenarios, splits
@@ -81,12 +83,25 @@ GROUP BY seller_state, {strip_sql('seller_city')}
 
 
 class ScenarioContext:
-    """Lookups shared by the scenario jobs, each materialised once."""
+    """Lookups shared by the scenario jobs, each materialised once.
 
-    def __init__(self, spark: SparkSession, data_dir: str, history: DataFrame | None = None):
-        readings = read_table(spark, data_dir, "geo_readings")
+    With ``stored`` (a folder written by the training run's lookup step) the
+    lookups are read from there; otherwise they are recomputed from the raw
+    readings and the history.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, history: DataFrame | None = None,
+                 stored: str | None = None):
         self.scenarios = read_table(spark, data_dir, "what_if_shipments")
         self.history = history if history is not None else tables.feature_table(spark, data_dir)
+        if stored is not None:
+            def load(name):
+                return spark.read.parquet(os.path.join(stored, name))
+            self.zips, self.key_zips = load("zip_centroids"), load("zip_city_keys")
+            self.states, self.cities = load("state_centroids"), load("city_centroids")
+            self.fallbacks = load("history_fallbacks")
+            return
+        readings = read_table(spark, data_dir, "geo_readings")
         self.zips = materialize(geo.zip_centroids(readings), "zip_centroids")
         self.key_zips = materialize(geo.zip_centroids(readings, normalize_city=True), "zip_city_keys")
         self.states = materialize(geo.state_centroids(readings), "state_centroids")

@@ -299,7 +299,7 @@ def score_what_if_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame
     run_dir = train_run(spark, data_dir)
     bundle = load_bundle(spark, run_dir)
     history = spark.read.parquet(os.path.join(run_dir, "feature_table"))
-    ctx = ScenarioContext(spark, data_dir, history=history)
+    ctx = ScenarioContext(spark, data_dir, history=history, stored=os.path.join(run_dir, "lookups"))
     feats = ctx.features()
     wanted = bundle.manifest["feature_columns"]
     absent = [c for c in wanted if c not in feats.columns]
