@@ -116,8 +116,17 @@ def locate_sellers(merchants: DataFrame, zips: DataFrame, states: DataFrame) ->
 # Exact nearest neighbour on the sphere
 # ---------------------------------------------------------------------------
 
-# Smallest first grid cell side, as a chord on the unit sphere (about 25 km);
-# each later round quadruples it, and a side of at least 2 covers the sphere.
+# Candidate points up to which the pruning search broadcasts the candidates;
+# beyond it the growing-cell search shuffles them instead.
+PRUNE_MAX_CANDIDATES = 200_000
+# Most (occupied cell, candidate) pairs the pruning pass may bound, and the
+# most bounded at once inside one task.
+PAIR_BUDGET = 50_000_000
+CHUNK_PAIRS = 1_000_000
+# Cell sides tried by the pruning pass, as unit-sphere chords (12 km upwards).
+PRUNE_SIDES = [2.0 ** -k for k in range(9, -2, -1)]
+# Growing-cell search: smallest first cell side (about 25 km); each later
+# round quadruples it, and a side of at least 2 covers the sphere.
 FIRST_CELL = 1.0 / 256.0
 GROWTH = 4.0
 # Candidate neighbourhood entries (27 per candidate point) up to which the
@@ -125,6 +134,8 @@ GROWTH = 4.0
 BROADCAST_NEIGHBOURHOOD_ENTRIES = 2_000_000
 # Relative safety margin between the accepted chord and the cell side.
 _MARGIN = 1e-9
+# Slack on cell boxes and distance bounds against floating-point rounding.
+_EPS = 1e-12
 
 
 def _unit_vector(lat: str, lng: str):
@@ -142,14 +153,10 @@ def nearest_point(points: DataFrame, candidates: DataFrame, *, lat: str, lng: st
     nearest candidate; the lowest ``cand_id`` wins equal distances.  Points
     get no row when there is no candidate.
 
-    Method: candidates and points become unit vectors in cubic cells of side h.
-    Each candidate is copied into the 27 cells around its own, and grouped per
-    cell into one candidate array, so each point equi-joins exactly one row and
-    takes the minimum inside the array without any shuffle of its own.  A
-    point is final when its best chord is within h, because every candidate
-    outside the 27 cells lies farther than h.  The rest retry with h * 4;
-    once h >= 2 the cells cover the sphere.  Each round is checkpointed to the
-    shared folder, so lineage stays short and lost executors recompute little.
+    Points and candidates become 3-D unit vectors, where straight-line
+    (chord) distance orders pairs exactly as great-circle distance does.
+    Candidates sharing a point collapse to the lowest id first, so the cost
+    depends on distinct points, not on rows.
     """
     payload = payload or []
     spark = points.sparkSession
@@ -171,12 +178,122 @@ def nearest_point(points: DataFrame, candidates: DataFrame, *, lat: str, lng: st
                   + "".join(f", `{p}` string" for p in payload))
     if n_cand == 0:
         return spark.createDataFrame([], out_schema)
-    broadcast_cells = n_cand * 27 <= BROADCAST_NEIGHBOURHOOD_ENTRIES
-
     px, py, pz = _unit_vector("__lat", "__lng")
-    pending = pts.select("__lat", "__lng", px.alias("px"), py.alias("py"), pz.alias("pz"))
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    pts = pts.select("__lat", "__lng", px.alias("px"), py.alias("py"), pz.alias("pz"))
     fields = ["c_lat", "c_lng", "cx", "cy", "cz", "c_id"] + [f"c_{p}" for p in payload]
+    if n_cand <= PRUNE_MAX_CANDIDATES:
+        best = _nearest_by_cell_pruning(pts, cand, n_cand, fields, payload)
+        return best.select(
+            F.col("__lat").alias(lat), F.col("__lng").alias(lng),
+            F.col("best.km").alias("distance_km"), F.col("best.id").alias(cand_id),
+            *[F.col(f"best.{p}").alias(p) for p in payload])
+    return _nearest_by_growing_cells(pts, cand, n_cand, fields, payload, lat=lat, lng=lng,
+                                     cand_id=cand_id)
+
+
+def _best_in(cands, payload):
+    """Nearest of an array of candidates by haversine km, then lowest id."""
+    scored = F.transform(cands, lambda c: F.struct(
+        haversine_km(F.col("__lat"), F.col("__lng"), c["c_lat"], c["c_lng"]).alias("km"),
+        c["c_id"].alias("id"),
+        F.sqrt(F.pow(c["cx"] - F.col("px"), 2) + F.pow(c["cy"] - F.col("py"), 2)
+               + F.pow(c["cz"] - F.col("pz"), 2)).alias("chord"),
+        *[c[f"c_{p}"].alias(p) for p in payload]))
+    return F.array_min(scored)
+
+
+def _cell_shortlists(cand_pdf, h: float):
+    """``mapInPandas`` body: per occupied cell, the candidates that can be nearest.
+
+    ``cand_pdf`` is a broadcast pandas frame of the candidates.  For each cell
+    (a cube of side h) and each candidate, the nearest and farthest chord from
+    the candidate to the cube bound its distance to any point inside.  With U
+    the smallest farthest bound of the cell, a candidate whose nearest bound
+    exceeds U cannot be nearest to any point of the cell.  Bounds are computed
+    in chunks of at most CHUNK_PAIRS (cell, candidate) pairs; only kept pairs
+    leave the task.
+    """
+    import numpy as np
+
+    def run(batches):
+        cp = cand_pdf.value
+        xyz = cp[["cx", "cy", "cz"]].to_numpy()[None, :, :]
+        step = max(1, CHUNK_PAIRS // len(cp))
+        for b in batches:
+            idx = b[["ix", "iy", "iz"]].to_numpy()
+            for s in range(0, len(idx), step):
+                cell = idx[s:s + step].astype(np.float64)[:, None, :]
+                lo, hi = cell * h - _EPS, (cell + 1.0) * h + _EPS
+                dmin2 = np.square(np.maximum(np.maximum(lo - xyz, xyz - hi), 0.0)).sum(axis=2)
+                dmax2 = np.square(np.maximum(np.abs(xyz - lo), np.abs(xyz - hi))).sum(axis=2)
+                bound = dmax2.min(axis=1, keepdims=True) * (1.0 + _MARGIN) + _EPS
+                ci, ki = np.nonzero(dmin2 <= bound)
+                out = cp.iloc[ki].reset_index(drop=True)
+                for a, col in enumerate(("ix", "iy", "iz")):
+                    out[col] = idx[s + ci, a]
+                yield out
+
+    return run
+
+
+def _nearest_by_cell_pruning(pts: DataFrame, cand: DataFrame, n_cand: int, fields: list[str],
+                             payload: list[str]) -> DataFrame:
+    """Branch and bound per occupied grid cell, exact, in one pass over the points.
+
+    Occupied cells of side h are distinct-ed across the cluster; each task
+    bounds its cells against the broadcast candidates (their number checked
+    against PRUNE_MAX_CANDIDATES) and keeps a short list per cell.  Every point
+    then joins its cell's list (one row) and evaluates only those candidates.
+
+    h is the smallest side for which occupied cells times candidates stays
+    within PAIR_BUDGET (cells counted with HyperLogLog in one pass over the
+    points), so the bounding work is fixed however many points there are.
+    """
+    spark = pts.sparkSession
+    pts = materialize(pts, "query_points")
+
+    def cell_key(h):
+        return F.xxhash64(F.floor(F.col("px") / h), F.floor(F.col("py") / h),
+                          F.floor(F.col("pz") / h))
+
+    est = pts.agg(*[F.approx_count_distinct(cell_key(h), 0.05).alias(f"c{i}")
+                    for i, h in enumerate(PRUNE_SIDES)]).first()
+    h = PRUNE_SIDES[-1]
+    for i, side in enumerate(PRUNE_SIDES):
+        if est[f"c{i}"] * n_cand <= PAIR_BUDGET:
+            h = side
+            break
+    pc = pts.withColumns({"ix": F.floor(F.col("px") / h), "iy": F.floor(F.col("py") / h),
+                          "iz": F.floor(F.col("pz") / h)})
+    cells = pc.select("ix", "iy", "iz").distinct()
+    cand_rows = cand.select(*fields)
+    # Bounded by PRUNE_MAX_CANDIDATES rows, checked by the caller.
+    cand_pdf = spark.sparkContext.broadcast(cand_rows.toPandas())
+    kept = cells.mapInPandas(_cell_shortlists(cand_pdf, h),
+                             schema=cand_rows.schema.add("ix", "long").add("iy", "long")
+                             .add("iz", "long"))
+    short = (kept.groupBy("ix", "iy", "iz")
+             .agg(F.collect_list(F.struct(*fields)).alias("cands")))
+    short = materialize(short, "cell_candidates")
+    cand_pdf.unpersist()
+    j = pc.join(short, ["ix", "iy", "iz"], "inner")
+    return j.select("__lat", "__lng", _best_in(F.col("cands"), payload).alias("best"))
+
+
+def _nearest_by_growing_cells(pts: DataFrame, cand: DataFrame, n_cand: int, fields: list[str],
+                              payload: list[str], *, lat: str, lng: str, cand_id: str) -> DataFrame:
+    """Search for very many candidates: neighbourhood arrays in rounds of growing cells.
+
+    Each candidate is copied into the 27 cells around its own and grouped per
+    cell into one candidate array, so each point equi-joins exactly one row.
+    A point is final when its best chord is within the cell side h, because
+    every candidate outside the 27 cells lies farther than h; the rest retry
+    with h * 4, and once h >= 2 the cells cover the sphere.  Each round is
+    written to the shared folder, which keeps lineage short.
+    """
+    pending = pts
+    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
+    broadcast_cells = n_cand * 27 <= BROADCAST_NEIGHBOURHOOD_ENTRIES
 
     resolved = []
     # Start where a cell neighbourhood holds a few dozen candidates on average.
@@ -202,15 +319,8 @@ def nearest_point(points: DataFrame, candidates: DataFrame, *, lat: str, lng: st
                            F.floor(F.col("px") / h).alias("nx"), F.floor(F.col("py") / h).alias("ny"),
                            F.floor(F.col("pz") / h).alias("nz"))
         j = q.join(cells, ["nx", "ny", "nz"], "left")
-        scored = F.transform(
-            F.coalesce(F.col("cands"), F.array().cast(cells.schema["cands"].dataType)),
-            lambda c: F.struct(
-                haversine_km(F.col("__lat"), F.col("__lng"), c["c_lat"], c["c_lng"]).alias("km"),
-                c["c_id"].alias("id"),
-                F.sqrt(F.pow(c["cx"] - F.col("px"), 2) + F.pow(c["cy"] - F.col("py"), 2)
-                       + F.pow(c["cz"] - F.col("pz"), 2)).alias("chord"),
-                *[c[f"c_{p}"].alias(p) for p in payload]))
-        best = F.array_min(scored)
+        best = _best_in(F.coalesce(F.col("cands"), F.array().cast(cells.schema["cands"].dataType)),
+                        payload)
         j = j.select("__lat", "__lng", "px", "py", "pz", best.alias("best"))
         accept = F.col("best").isNotNull() & (F.col("best.chord") <= F.lit(h * (1 - _MARGIN)))
         if final:

@@ -20,7 +20,14 @@ def _haversine(a, b, c, d):
     return 2 * 6371.0088 * math.asin(math.sqrt(min(h, 1.0)))
 
 
-def test_grid_nearest_equals_brute_force(spark):
+@pytest.fixture(params=["pruning", "growing"])
+def search_mode(request, monkeypatch):
+    if request.param == "growing":
+        monkeypatch.setattr(geo, "PRUNE_MAX_CANDIDATES", 0)
+    return request.param
+
+
+def test_grid_nearest_equals_brute_force(spark, search_mode):
     rnd = random.Random(3)
     # Made-up points, including poles, the date line and shared seller points.
     cands = [(f"s{i:03d}", rnd.uniform(-60, 10), rnd.uniform(-80, -30)) for i in range(40)]
