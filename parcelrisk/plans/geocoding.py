@@ -54,7 +54,7 @@ GROUP BY 1, 2
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tables.GeoLookups:
-    return tables.geo_lookups(read_table(spark, data_dir, "geo_readings"))
+    return tables.stored_geo_lookups(spark, data_dir)
 
 
 def locate_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ FROM merchants
 def nearest_seller_per_reading_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest located seller to every distinct reading point: the all-points join."""
     readings = read_table(spark, data_dir, "geo_readings")
-    lk = tables.geo_lookups(readings)
+    lk = tables.stored_geo_lookups(spark, data_dir)
     sellers = geo.locate_sellers(read_table(spark, data_dir, "merchants"), lk.zips, lk.states)
     near = geo.nearest_point(readings, sellers, lat="geolocation_lat", lng="geolocation_lng",
                              cand_lat="seller_lat", cand_lng="seller_lng", cand_id="seller_id")

@@ -6,6 +6,7 @@ History for every fallback is the whole stored feature table, never a slice.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,30 +84,51 @@ GROUP BY seller_state, {strip_sql('seller_city')}
 
 
 class ScenarioContext:
-    """Lookups shared by the scenario jobs, each materialised once.
+    """Lookups shared by the scenario jobs, each built on first use.
 
     With ``stored`` (a folder written by the training run's lookup step) the
-    lookups are read from there; otherwise they are recomputed from the raw
-    readings and the history.
+    lookups are read from there; otherwise the reading aggregates come from
+    the stored lookups of the raw readings and the fallbacks from the history.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, history: DataFrame | None = None,
                  stored: str | None = None):
+        self.spark, self.data_dir, self.stored = spark, data_dir, stored
         self.scenarios = read_table(spark, data_dir, "what_if_shipments")
-        self.history = history if history is not None else tables.feature_table(spark, data_dir)
-        if stored is not None:
-            def load(name):
-                return spark.read.parquet(os.path.join(stored, name))
-            self.zips, self.key_zips = load("zip_centroids"), load("zip_city_keys")
-            self.states, self.cities = load("state_centroids"), load("city_centroids")
-            self.fallbacks = load("history_fallbacks")
-            return
-        readings = read_table(spark, data_dir, "geo_readings")
-        self.zips = materialize(geo.zip_centroids(readings), "zip_centroids")
-        self.key_zips = materialize(geo.zip_centroids(readings, normalize_city=True), "zip_city_keys")
-        self.states = materialize(geo.state_centroids(readings), "state_centroids")
-        self.cities = materialize(geo.city_centroids(readings), "city_centroids")
-        self.fallbacks = materialize(lookups.history_fallbacks(self.history), "history_fallbacks")
+        self._history = history
+
+    def _lookup(self, name: str) -> DataFrame:
+        if self.stored is not None:
+            return self.spark.read.parquet(os.path.join(self.stored, name))
+        return tables.stored_reading_lookup(self.spark, self.data_dir, name)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        if self._history is not None:
+            return self._history
+        return tables.feature_table(self.spark, self.data_dir)
+
+    @cached_property
+    def zips(self) -> DataFrame:
+        return self._lookup("zip_centroids")
+
+    @cached_property
+    def key_zips(self) -> DataFrame:
+        return self._lookup("zip_city_keys")
+
+    @cached_property
+    def states(self) -> DataFrame:
+        return self._lookup("state_centroids")
+
+    @cached_property
+    def cities(self) -> DataFrame:
+        return self._lookup("city_centroids")
+
+    @cached_property
+    def fallbacks(self) -> DataFrame:
+        if self.stored is not None:
+            return self.spark.read.parquet(os.path.join(self.stored, "history_fallbacks"))
+        return materialize(lookups.history_fallbacks(self.history), "history_fallbacks")
 
     def customers(self) -> DataFrame:
         return scenarios.resolve_customer_location(self.scenarios, self.zips, self.fallbacks,

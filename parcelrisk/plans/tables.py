@@ -55,13 +55,66 @@ def geo_lookups(readings: DataFrame) -> GeoLookups:
                       states=materialize(geo.state_centroids(readings), "state_centroids"))
 
 
+# Aggregates of the raw readings that locating jobs look points up in.
+READING_LOOKUPS = {
+    "zip_centroids": geo.zip_centroids,
+    "state_centroids": geo.state_centroids,
+    "zip_city_keys": lambda readings: geo.zip_centroids(readings, normalize_city=True),
+    "city_centroids": geo.city_centroids,
+}
+
+
+def stored_reading_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of READING_LOOKUPS over the readings in ``data_dir``, stored for reuse.
+
+    The readings are the largest input and many jobs need the same small
+    aggregates of them, so each is published once per version of the readings
+    (and of this code); later jobs read the stored table instead of scanning
+    the readings again.
+    """
+    from ..sources import store
+    from ..sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(data_dir, "geo_readings")])
+    path = shared_path(spark, "geo_lookups", f"{store.code_digest()}-{key}", name)
+    if store.exists(spark, path):
+        return spark.read.parquet(path)
+    return publish(READING_LOOKUPS[name](read_table(spark, data_dir, "geo_readings")), path)
+
+
+def stored_geo_lookups(spark: SparkSession, data_dir: str) -> GeoLookups:
+    """ZIP and state centroids of the readings in ``data_dir``, stored for reuse."""
+    return GeoLookups(zips=stored_reading_lookup(spark, data_dir, "zip_centroids"),
+                      states=stored_reading_lookup(spark, data_dir, "state_centroids"))
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a staging folder and rename it to ``path``.
+
+    Readers see a complete table or none; when a concurrent build of the same
+    inputs published first, its identical table is kept.
+    """
+    import uuid
+
+    from ..sources import store
+
+    spark = df.sparkSession
+    stage = f"{path}.staging-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(stage)
+    if store.exists(spark, path):
+        store.remove_staged(spark, stage)
+    elif not store.rename(spark, stage, path) and not store.exists(spark, path):
+        raise RuntimeError(f"could not publish table to {path}")
+    return spark.read.parquet(path)
+
+
 def located_rows(spark: SparkSession, data_dir: str, lookups: GeoLookups | None = None):
     """Delivered orders joined to located buyers, plus the located sellers."""
     orders = read_table(spark, data_dir, "shop_orders")
     buyers = read_table(spark, data_dir, "buyers")
     merchants = read_table(spark, data_dir, "merchants")
     if lookups is None:
-        lookups = geo_lookups(read_table(spark, data_dir, "geo_readings"))
+        lookups = stored_geo_lookups(spark, data_dir)
     cust = geo.locate_customers(buyers, lookups.zips, lookups.states)
     sellers = geo.locate_sellers(merchants, lookups.zips, lookups.states)
     rows = feat.with_buyers(feat.delivered_orders(orders), cust)
@@ -114,19 +167,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = N
     The table is written to a staging folder and renamed into place, so
     readers see a complete table or none.  Returns the stored table.
     """
-    import uuid
-
-    from ..sources import store
-
     path = path or stored_feature_path(spark, data_dir)
-    stage = f"{path}.staging-{uuid.uuid4().hex[:8]}"
-    feature_rows(spark, data_dir).write.mode("overwrite").parquet(stage)
-    if store.exists(spark, path):
-        # Another build of the same inputs finished first; both are identical.
-        store.remove_staged(spark, stage)
-    elif not store.rename(spark, stage, path) and not store.exists(spark, path):
-        raise RuntimeError(f"could not publish feature table to {path}")
-    return spark.read.parquet(path)
+    return publish(feature_rows(spark, data_dir), path)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
-from ..operators import geo, lookups, reports
+from ..operators import lookups, reports
 from ..operators import modeling as md
 from ..operators.splits import stratified_split
 from ..session import materialize, shared_path
@@ -134,10 +134,9 @@ def build_lookups(spark: SparkSession, data_dir: str, history: DataFrame, out: s
     """Write ZIP, state and city centroids, fallbacks, option lists and the audit."""
     readings = read_table(spark, data_dir, "geo_readings")
     parts = {
-        "zip_centroids": geo.zip_centroids(readings),
-        "zip_city_keys": geo.zip_centroids(readings, normalize_city=True),
-        "state_centroids": geo.state_centroids(readings),
-        "city_centroids": geo.city_centroids(readings),
+        # The bundle keeps its own copy of the stored reading aggregates.
+        **{name: tables.stored_reading_lookup(spark, data_dir, name)
+           for name in ("zip_centroids", "zip_city_keys", "state_centroids", "city_centroids")},
         "history_fallbacks": lookups.history_fallbacks(history),
         "location_options": lookups.location_options(read_table(spark, data_dir, "buyers"),
                                                      read_table(spark, data_dir, "merchants")),

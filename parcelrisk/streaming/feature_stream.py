@@ -54,7 +54,7 @@ class StaticGeography:
     """Buyer points and nearest sellers, computed once for the stream's lifetime."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        lk = tables.geo_lookups(read_table(spark, data_dir, "geo_readings"))
+        lk = tables.stored_geo_lookups(spark, data_dir)
         cust = geo.locate_customers(read_table(spark, data_dir, "buyers"), lk.zips, lk.states)
         sellers = geo.locate_sellers(read_table(spark, data_dir, "merchants"), lk.zips, lk.states)
         near = geo.nearest_seller(
