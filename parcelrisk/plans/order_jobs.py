@@ -32,6 +32,25 @@ def _delivered_with_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.with_buyers(_delivered(spark, data_dir), read_table(spark, data_dir, "buyers"))
 
 
+def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its buyer's columns (left join on customer_id).
+
+    Orders without a buyer keep null buyer columns; a buyer id stored twice
+    gives the order once per buyer row, as a plain join does.
+    """
+    orders = read_table(spark, data_dir, "shop_orders")
+    buyers = read_table(spark, data_dir, "buyers")
+    return feat.with_buyers(orders, buyers).select(*ORDER_COLUMNS, *BUYER_COLUMNS)
+
+
+BUYER_COLUMNS = ["customer_unique_id", "customer_zip_code_prefix", "customer_city",
+                 "customer_state"]
+ENRICH_ORDERS_SQL = f"""
+SELECT {', '.join('o.' + c for c in ORDER_COLUMNS)}, {', '.join('b.' + c for c in BUYER_COLUMNS)}
+FROM shop_orders o LEFT JOIN buyers b ON o.customer_id = b.customer_id
+"""
+
+
 def complete_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.complete_orders(_delivered_with_buyers(spark, data_dir)).select(
         "order_id", "customer_id", "customer_state", "order_purchase_timestamp",
