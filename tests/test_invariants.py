@@ -202,3 +202,33 @@ def test_default_features_close_to_reference(spark, sf001):
             assert float(g) == pytest.approx(float(w), rel=1e-9, abs=1e-9)
         except ValueError:
             assert g == w
+
+
+def test_stored_reading_lookups_equal_fresh_ones_and_are_reused(spark, odd_dir):
+    from parcelrisk.sources.tables import read_table
+
+    readings = read_table(spark, odd_dir, "geo_readings")
+    for name, build in tables.READING_LOOKUPS.items():
+        first = tables.stored_reading_lookup(spark, odd_dir, name)
+        assert _norm(first) == _norm(build(readings)), name
+        again = tables.stored_reading_lookup(spark, odd_dir, name)
+        assert again.inputFiles() == first.inputFiles(), name
+
+
+def test_stored_lookups_follow_the_readings(spark, odd_dir, tmp_path):
+    """A changed readings table gets its own stored aggregates."""
+    copy = str(tmp_path / "tables")
+    for t in ("geo_readings", "merchants"):
+        spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")).write.parquet(
+            os.path.join(copy, f"{t}.parquet"))
+    before = tables.stored_reading_lookup(spark, copy, "state_centroids")
+    extra = spark.createDataFrame([(99999, 10.0, 20.0, "made up city", "made-up-state")],
+                                  "geolocation_zip_code_prefix int, geolocation_lat double, "
+                                  "geolocation_lng double, geolocation_city string, "
+                                  "geolocation_state string")
+    # A made-up reading in a new state, appended to the copy.
+    extra.write.mode("append").parquet(os.path.join(copy, "geo_readings.parquet"))
+    after = tables.stored_reading_lookup(spark, copy, "state_centroids")
+    assert after.inputFiles() != before.inputFiles()
+    assert after.where("state = 'made-up-state'").count() == 1
+    assert before.where("state = 'made-up-state'").count() == 0
