@@ -119,9 +119,10 @@ def locate_sellers(merchants: DataFrame, zips: DataFrame, states: DataFrame) ->
 # Candidate points up to which the pruning search broadcasts the candidates;
 # beyond it the growing-cell search shuffles them instead.
 PRUNE_MAX_CANDIDATES = 200_000
-# Most (occupied cell, candidate) pairs the pruning pass may bound, and the
-# most bounded at once inside one task.
-PAIR_BUDGET = 50_000_000
+# (occupied cell, candidate) pairs the pruning pass may bound per core of the
+# cluster (more cores allow finer cells), and the most bounded at once inside
+# one task.
+PAIRS_PER_CORE = 8_000_000
 CHUNK_PAIRS = 1_000_000
 # Cell sides tried by the pruning pass, as unit-sphere chords (12 km upwards).
 PRUNE_SIDES = [2.0 ** -k for k in range(9, -2, -1)]
@@ -246,8 +247,9 @@ def _nearest_by_cell_pruning(pts: DataFrame, cand: DataFrame, n_cand: int, field
     then joins its cell's list (one row) and evaluates only those candidates.
 
     h is the smallest side for which occupied cells times candidates stays
-    within PAIR_BUDGET (cells counted with HyperLogLog in one pass over the
-    points), so the bounding work is fixed however many points there are.
+    within PAIRS_PER_CORE per core (cells counted with HyperLogLog in one pass
+    over the points), so the bounding work per core is fixed however many
+    points there are.
     """
     spark = pts.sparkSession
     pts = materialize(pts, "query_points")
@@ -258,9 +260,10 @@ def _nearest_by_cell_pruning(pts: DataFrame, cand: DataFrame, n_cand: int, field
 
     est = pts.agg(*[F.approx_count_distinct(cell_key(h), 0.05).alias(f"c{i}")
                     for i, h in enumerate(PRUNE_SIDES)]).first()
+    budget = PAIRS_PER_CORE * max(spark.sparkContext.defaultParallelism, 1)
     h = PRUNE_SIDES[-1]
     for i, side in enumerate(PRUNE_SIDES):
-        if est[f"c{i}"] * n_cand <= PAIR_BUDGET:
+        if est[f"c{i}"] * n_cand <= budget:
             h = side
             break
     pc = pts.withColumns({"ix": F.floor(F.col("px") / h), "iy": F.floor(F.col("py") / h),

@@ -20,10 +20,13 @@ def _haversine(a, b, c, d):
     return 2 * 6371.0088 * math.asin(math.sqrt(min(h, 1.0)))
 
 
-@pytest.fixture(params=["pruning", "growing"])
+@pytest.fixture(params=["pruning", "coarse-pruning", "growing"])
 def search_mode(request, monkeypatch):
     if request.param == "growing":
         monkeypatch.setattr(geo, "PRUNE_MAX_CANDIDATES", 0)
+    if request.param == "coarse-pruning":
+        # No pair budget: the coarsest cells, whose lists hold many candidates.
+        monkeypatch.setattr(geo, "PAIRS_PER_CORE", 0)
     return request.param
 
 
