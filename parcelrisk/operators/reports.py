@@ -88,6 +88,16 @@ def delay_by_month(df: DataFrame) -> DataFrame:
               .orderBy("month_num"))
 
 
+def delay_by_purchase_hour(df: DataFrame) -> DataFrame:
+    """24 rows, hours 0..23 of purchase: order count and delayed %, null where empty."""
+    hours = df.sparkSession.range(24).select(F.col("id").cast("int").alias("purchase_hour"))
+    agg = df.groupBy("purchase_hour").agg(F.count(F.lit(1)).alias("orders"),
+                                          (F.avg("is_delayed") * 100.0).alias("delayed_pct"))
+    return (F.broadcast(hours).join(agg, "purchase_hour", "left")
+            .select("purchase_hour", F.coalesce("orders", F.lit(0)).alias("orders"), "delayed_pct")
+            .orderBy("purchase_hour"))
+
+
 def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str = "delay_days") -> DataFrame:
     """Counts in ``bins`` equal-width bins of ``column``; the last bin is closed.
 

@@ -71,6 +71,19 @@ LEFT JOIN feature_table f ON f.day_of_week = d.name
 GROUP BY d.i, d.name""")
 
 
+def delay_by_purchase_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery share by hour of purchase, every hour listed."""
+    return reports.delay_by_purchase_hour(_ft(spark, data_dir))
+
+
+DELAY_BY_PURCHASE_HOUR_SQL = with_feature_table("""
+SELECT CAST(h.hour AS INTEGER) AS purchase_hour,
+       CAST(count(f.order_id IS NOT NULL OR NULL) AS BIGINT) AS orders,
+       avg(f.is_delayed) * 100.0 AS delayed_pct
+FROM range(24) h(hour) LEFT JOIN feature_table f ON f.purchase_hour = h.hour
+GROUP BY h.hour""")
+
+
 def delay_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_by_month(_ft(spark, data_dir))
 
