@@ -51,6 +51,27 @@ def test_grid_nearest_equals_brute_force(spark, search_mode):
             == pytest.approx(best[0], abs=1e-9)
 
 
+def test_grid_nearest_with_a_hot_cell_equals_brute_force(spark, search_mode):
+    """A third of the points sit in one small area, repeated; sellers cluster elsewhere."""
+    rnd = random.Random(5)
+    # Made-up coordinates.
+    cands = [(f"s{i:03d}", rnd.uniform(-25, -20), rnd.uniform(-50, -45)) for i in range(60)]
+    cands += [(f"t{i:03d}", rnd.uniform(-5, 0), rnd.uniform(-65, -60)) for i in range(5)]
+    spread = [(rnd.uniform(-33, 5), rnd.uniform(-73, -35)) for _ in range(400)]
+    hot = [(round(-23.55 + rnd.uniform(0, 0.02), 4), round(-46.63 + rnd.uniform(0, 0.02), 4))
+           for _ in range(200)]
+    pts = spread + hot + hot[:100]
+    cdf = spark.createDataFrame(cands, "seller_id string, seller_lat double, seller_lng double")
+    pdf = spark.createDataFrame(pts, "lat double, lng double").repartition(5)
+    got = {(r.lat, r.lng): r.distance_km for r in geo.nearest_point(
+        pdf, cdf, lat="lat", lng="lng", cand_lat="seller_lat", cand_lng="seller_lng",
+        cand_id="seller_id").collect()}
+    assert set(got) == set(pts)
+    for p in set(pts):
+        best = min(_haversine(p[0], p[1], c[1], c[2]) for c in cands)
+        assert got[p] == pytest.approx(best, abs=1e-6)
+
+
 def test_grid_nearest_without_candidates_is_empty(spark):
     pdf = spark.createDataFrame([(1.0, 1.0)], "lat double, lng double")
     cdf = spark.createDataFrame([("s", None, None)], "seller_id string, seller_lat double, seller_lng double")

@@ -94,6 +94,36 @@ def test_median_matches_sorted_values_on_many_rows(spark):
     assert one(exact_median(df, [], ["v"])).v_median == s[len(s) // 2]
 
 
+def test_hot_group_median_and_mode_match_brute_force(spark):
+    """One key holds 40% of the rows, with heavy repeats and nulls; all groups are exact."""
+    import random
+    import statistics
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(30000):
+        k = "hot" if i % 5 < 2 else f"k{rnd.randrange(50)}"
+        v = None if rnd.random() < 0.05 else rnd.choice([round(rnd.gauss(0, 3), 2), 1.5, 1.5, -4.0])
+        rows.append((k, v, rnd.choice(["x", "y", "z", None])))
+    df = spark.createDataFrame(rows, "k string, v double, c string").repartition(9)
+    groups = {}
+    for k, v, c in rows:
+        groups.setdefault(k, ([], []))
+        if v is not None:
+            groups[k][0].append(v)
+        if c is not None:
+            groups[k][1].append(c)
+    got = {r.k: r.v_median for r in exact_median(df, ["k"], ["v"]).collect()}
+    assert got == {k: statistics.median(vs) for k, (vs, _) in groups.items()}
+    modes = {r.k: r.m for r in modal_value(df, ["k"], "c", "m").collect()}
+
+    def brute_mode(cs):
+        counts = {c: cs.count(c) for c in set(cs)}
+        return min(counts, key=lambda c: (-counts[c], c))
+
+    assert modes == {k: brute_mode(cs) for k, (_, cs) in groups.items()}
+
+
 def test_mode_ignores_nulls_and_prefers_smallest(spark):
     df = spark.createDataFrame([(1, c) for c in ["b", "a", "b", "a", None, None, None]], "z int, c string")
     assert one(modal_value(df, ["z"], "c", "m")).m == "a"
