@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .rows import with_row
+
 MEDIAN_ACCURACY = 100_000
 # Bracket half-width in quantile units: five times the sketch's rank error.
 _BRACKET = 5.0 / MEDIAN_ACCURACY
@@ -30,7 +32,7 @@ _BRACKET = 5.0 / MEDIAN_ACCURACY
 def _keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     if keys:
         return left.join(right, list(keys), "inner")
-    return left.crossJoin(F.broadcast(right))
+    return with_row(left, right)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
@@ -70,7 +72,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     if keys:
         out = stats.join(per_group, keys, "left")
     else:
-        out = stats.crossJoin(per_group)
+        out = with_row(stats, per_group)
 
     result = []
     for v, c in zip(names, columns):

@@ -75,9 +75,12 @@ def threshold_sweep(scores: DataFrame, split: str = "validation") -> DataFrame:
     reach = F.size(F.filter(arr, lambda t: t <= F.col("score"))) - 1
     counts = (rows.select("experiment_id", F.col("is_delayed").alias("label"), reach.alias("j"))
                   .groupBy("experiment_id", "label", "j").count())
-    grid = F.broadcast(counts.sparkSession.createDataFrame(
-        [(i, t) for i, t in enumerate(ts)], "k int, threshold double"))
-    per = counts.crossJoin(grid).groupBy("experiment_id", "k", "threshold").agg(
+    # Each count row once per threshold of the fixed grid.
+    grid = F.explode(F.array(*[F.struct(F.lit(i).cast("int").alias("k"),
+                                        F.lit(float(t)).cast("double").alias("threshold"))
+                               for i, t in enumerate(ts)]))
+    per = (counts.select("*", grid.alias("__g")).select(*counts.columns, "__g.k", "__g.threshold")
+           .groupBy("experiment_id", "k", "threshold")).agg(
         F.sum(F.when((F.col("label") == 1) & (F.col("j") >= F.col("k")), F.col("count")).otherwise(0))
         .alias("tp"),
         F.sum(F.when((F.col("label") != 1) & (F.col("j") >= F.col("k")), F.col("count")).otherwise(0))
@@ -141,9 +144,12 @@ def confusion_matrix(scores: DataFrame, results: DataFrame, split: str = "test")
     counts = preds.groupBy("experiment_id", F.col("is_delayed").alias("actual"),
                            F.col("prediction").alias("predicted")).count()
     exps = preds.select("experiment_id").distinct()
-    cells = F.broadcast(scores.sparkSession.createDataFrame(
-        [(0, 0), (0, 1), (1, 0), (1, 1)], "actual int, predicted int"))
-    return (exps.crossJoin(cells).join(counts, ["experiment_id", "actual", "predicted"], "left")
+    cells = F.explode(F.array(*[F.struct(F.lit(a).cast("int").alias("actual"),
+                                         F.lit(b).cast("int").alias("predicted"))
+                                for a, b in ((0, 0), (0, 1), (1, 0), (1, 1))]))
+    grid = exps.select("experiment_id", cells.alias("__c")).select(
+        "experiment_id", "__c.actual", "__c.predicted")
+    return (grid.join(counts, ["experiment_id", "actual", "predicted"], "left")
             .select("experiment_id", "actual", "predicted",
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 

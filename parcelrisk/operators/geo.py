@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import city_key, clean_double, haversine_km
 from ..functions.stats import exact_median
 from ..session import materialize
+from ..functions.rows import with_row
 
 ZIP = "geolocation_zip_code_prefix"
 LAT = "geolocation_lat"
@@ -380,7 +381,7 @@ def fill_missing_distance(rows: DataFrame) -> DataFrame:
     located = F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()
     med = exact_median(rows.where(located & F.col("distance_km").isNotNull()), [], ["distance_km"])
     med = med.select(F.col("distance_km_median").alias("__fill"))
-    out = rows.crossJoin(F.broadcast(med))
+    out = with_row(rows, med)
     is_loc = located & F.col("distance_km").isNotNull()
     return out.select(
         *[c for c in rows.columns if c not in ("distance_km", "proxy_seller_id", "proxy_seller_state")],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import BAND_LABELS, MONTHS, WEEKDAYS, shipping_lane
 from ..functions.stats import exact_median
+from ..functions.rows import with_row
 
 TOP_LANES = 12
 HISTOGRAM_BINS = 50
@@ -51,7 +52,7 @@ def delay_kpis(df: DataFrame) -> DataFrame:
     agg = df.agg((F.avg("is_delayed") * 100.0).alias("delayed_pct"),
                  F.avg("delay_days").alias("avg_delay_days"),
                  F.count(F.lit(1)).alias("orders"))
-    return agg.crossJoin(med).select(
+    return with_row(agg, med).select(
         "delayed_pct", "avg_delay_days",
         F.col("delay_days_median").alias("median_delay_days"), "orders")
 
@@ -111,7 +112,7 @@ def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str =
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
     rng = rng.select("lo", "hi", ((F.col("hi") - F.col("lo")) / float(bins)).alias("w"))
-    j = vals.crossJoin(F.broadcast(rng))
+    j = with_row(vals, rng)
     b = F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int")
     b = F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1))
 
@@ -123,7 +124,7 @@ def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str =
          .otherwise(b))
     counts = j.select(b.alias("bin")).groupBy("bin").count()
     frame = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (F.broadcast(frame).crossJoin(F.broadcast(rng)).join(counts, "bin", "left")
+    return (with_row(frame, rng).join(counts, "bin", "left")
             .select("bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("orders"))
@@ -221,7 +222,7 @@ def cleaning_audit(orders: DataFrame, buyers: DataFrame, merchants: DataFrame, g
         F.max(F.when(F.col("entity") == "sellers", F.col("coverage_pct"))).alias("seller_zip_coverage_pct"))
     f = features.agg(F.count(F.lit(1)).cast("double").alias("modelled_rows"),
                      F.coalesce(F.avg("is_delayed") * 100.0, F.lit(0.0)).alias("delayed_pct"))
-    wide = o.crossJoin(c).crossJoin(s).crossJoin(g).crossJoin(cov).crossJoin(f)
+    wide = with_row(with_row(with_row(with_row(with_row(o, c), s), g), cov), f)
     steps = ["raw_orders", "raw_customers", "raw_sellers", "raw_geolocation_rows",
              "delivered_orders", "target_ready_orders", "distinct_geolocation_zips",
              "customer_zip_coverage_pct", "seller_zip_coverage_pct", "modelled_rows", "delayed_pct"]

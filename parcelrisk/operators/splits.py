@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.rows import with_row
+
 SPLIT_SEED = 42
 # Hash prefix length in hex digits: 16**4 buckets per class.
 _BUCKET_HEX = 4
@@ -102,8 +104,7 @@ def chronological_split(df: DataFrame, ts: str = "order_purchase_timestamp",
     w = Window.orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
     # One row per distinct purchase hour.
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    j = (hours.join(F.broadcast(offsets), "__h")
-              .crossJoin(F.broadcast(cut)))
+    j = with_row(hours.join(F.broadcast(offsets), "__h"), cut)
     before = F.col("__off") + F.col("__n") <= F.col("__cut")
     after = F.col("__off") >= F.col("__cut")
     settled = j.where(before | after).withColumn(

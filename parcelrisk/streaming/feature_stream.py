@@ -30,6 +30,7 @@ from ..operators import geo
 from ..plans import tables
 from ..session import materialize
 from ..sources.tables import SCHEMAS, read_table, table_path
+from ..functions.rows import with_row
 
 STREAM_COLUMNS = ["order_id", "customer_state", "distance_km", "proxy_seller_state", "delay_days",
                   "late_days_vs_estimate", "is_delayed", "promised_lead_days", "distance_band",
@@ -111,7 +112,7 @@ def read_feature_stream(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out)
     med = exact_median(rows.where("located"), [], ["distance_km"]).select(
         F.col("distance_km_median").alias("__fill"))
-    filled = rows.where("kept").crossJoin(F.broadcast(med)).withColumn(
+    filled = with_row(rows.where("kept"), med).withColumn(
         "distance_km", F.when(F.col("located"), F.col("distance_km")).otherwise(F.col("__fill")))
     return filled.select(
         "order_id", "customer_state", "distance_km", "proxy_seller_state", "delay_days",
@@ -186,7 +187,7 @@ def weighted_median(df: DataFrame, value: str, weight: str) -> DataFrame:
     """
     w = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = df.agg(F.sum(weight).alias("__total"))
-    cum = df.withColumn("__cum", F.sum(weight).over(w)).crossJoin(F.broadcast(total))
+    cum = with_row(df.withColumn("__cum", F.sum(weight).over(w)), total)
     lo_rank = F.floor((F.col("__total") - 1) / 2)
     hi_rank = F.floor(F.col("__total") / 2)
     picked = cum.select(
@@ -205,7 +206,7 @@ def read_lane_volume(spark: SparkSession, out: str) -> DataFrame:
     except Exception:
         fill = spark.createDataFrame([(None,)], "median double")
     band = F.when(F.col("filled"), distance_band(F.col("median"))).otherwise(F.col("band"))
-    return (totals.crossJoin(F.broadcast(fill)).withColumn("distance_band", band)
+    return (with_row(totals, fill).withColumn("distance_band", band)
             .groupBy("shipping_lane", "distance_band")
             .agg(F.sum("orders").cast("bigint").alias("orders"),
                  F.sum("delayed").cast("bigint").alias("delayed"),
