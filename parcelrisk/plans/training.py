@@ -27,6 +27,7 @@ from ..operators import evaluation as ev
 from ..operators import lookups, reports
 from ..operators import modeling as md
 from ..operators.splits import stratified_split
+from ..functions.rows import with_row
 from ..session import materialize, shared_path
 from ..sources import store
 from ..sources.tables import read_table, table_path
@@ -285,9 +286,10 @@ def save_and_reload_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
         bundle.manifest["model_name"], bundle.manifest["feature_set"],
         bundle.manifest["feature_columns"], threshold)],
         "model_name string, feature_set string, feature_columns array<string>, threshold double")
-    counts = bundle.importance.agg(F.count(F.lit(1)).alias("importance_rows")).crossJoin(
-        bundle.results.agg(F.count(F.lit(1)).alias("result_rows")))
-    return info.crossJoin(counts).crossJoin(stored).crossJoin(recomputed)
+    out = with_row(info, bundle.importance.agg(F.count(F.lit(1)).alias("importance_rows")))
+    out = with_row(out, bundle.results.agg(F.count(F.lit(1)).alias("result_rows")))
+    # The bundle's results hold one row per experiment, so one matches.
+    return with_row(with_row(out, stored), recomputed)
 
 
 def score_what_if_shipments_job(spark: SparkSession, data_dir: str) -> DataFrame:
