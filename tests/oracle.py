@@ -43,6 +43,32 @@ def _norm(v, digits=6):
     return v
 
 
+def _close(a, b) -> bool:
+    """Equal, except that rounded doubles may sit one step apart.
+
+    Two engines can compute the same double a few ulps apart; when it lies on
+    a rounding boundary, the two six-place roundings differ by one step.
+    """
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.5e-6
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_up(missing: list, extra: list) -> bool:
+    """Whether the rows left over on each side match one to one as ``_close``."""
+    if len(missing) != len(extra) or len(missing) > 1000:
+        return False
+    left = list(extra)
+    for row in missing:
+        hit = next((i for i, other in enumerate(left) if _close(row, other)), None)
+        if hit is None:
+            return False
+        left.pop(hit)
+    return True
+
+
 def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -53,7 +79,10 @@ def duck_rows(con, sql):
 
 
 def assert_matches(df, sql: str, data_dir: str, check_types: bool = True) -> None:
-    """Same columns, types, and rows as a multiset (doubles rounded to 6 places)."""
+    """Same columns, types, and rows as a multiset (doubles rounded to 6 places).
+
+    Rows that differ only by one rounding step of a double still match.
+    """
     con = duck_connection(data_dir)
     cols, types, expected = duck_rows(con, sql)
     assert list(df.columns) == list(cols), f"columns differ: {df.columns} vs {cols}"
@@ -65,7 +94,7 @@ def assert_matches(df, sql: str, data_dir: str, check_types: bool = True) -> Non
             assert g == e, f"type of {name}: spark {g} vs duckdb {e}"
     actual = spark_rows(df)
     ca, ce = Counter(actual), Counter(expected)
-    if ca != ce:
+    if ca != ce and not _pair_up(list((ce - ca).elements()), list((ca - ce).elements())):
         missing = list((ce - ca).elements())[:5]
         extra = list((ca - ce).elements())[:5]
         raise AssertionError(
