@@ -15,18 +15,28 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words; repeated words are looked up, up to a bound on memory."""
+    """64-bit hashes of words; repeated words are looked up, up to a bound on memory.
+
+    ``strip`` names characters that do not count at either end of a word.
+    """
+
+    def __init__(self, strip: bytes = b""):
+        super().__init__()
+        self.strip = strip
 
     def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word.strip(self.strip) if self.strip else word)
         if len(self) < REMEMBERED_WORDS:
             self[word] = value
         return value
 
-    def of(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").lower().split()
+    def all(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
+    def of(self, text: bytes | None) -> np.ndarray:
+        """Hashes of the text's words with A-Z lower-cased."""
+        return self.all((text or b"").lower().split())
+
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash per run of ``size`` words; a shorter text is one run, an empty one has none."""
