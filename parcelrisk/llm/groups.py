@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from parcelrisk.session import materialize
 
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` of a few numbers each, marked for broadcast if they are counted to be few.
+
+    Wide rows that join them then stay where they are; with more rows Spark joins by shuffling.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def bounded_cells(rows: DataFrame, key: str, weight, limit: int, member: str) -> DataFrame:
@@ -24,13 +32,12 @@ def bounded_cells(rows: DataFrame, key: str, weight, limit: int, member: str) ->
     heavy = materialize(
         rows.groupBy(key).agg(F.sum(weight).alias("total")).where(F.col("total") > limit)
         .select(key, F.ceil(F.col("total") / limit).cast("int").alias("blocks")), "heavy-groups")
-    count = heavy.count()
-    if count:
+    if not heavy.isEmpty():
         block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
         pairs = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("block"))
         cells = F.transform(pairs, lambda j: F.least("block", j).cast("long") * F.col("blocks")
                             + F.greatest("block", j))
-        rows = (rows.join(F.broadcast(heavy) if count <= BROADCAST_ROWS else heavy, key, "left")
+        rows = (rows.join(small_side(heavy), key, "left")
                 .withColumn("block", block)
                 .withColumn("cell", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long")))
                                               .otherwise(cells)))

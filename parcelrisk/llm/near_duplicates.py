@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelrisk.session import materialize
 
-from .groups import bounded_cells, components, whole_groups
+from .groups import bounded_cells, components, small_side, whole_groups
 from .words import WordHashes, grams, texts
 
 COORDINATES = 32
@@ -181,7 +181,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                             .mapInArrow(_candidates(needed), "a long, b long"))
 
     whole = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-             .join(candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("candidates")), "doc_id"))
+             .join(small_side(candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("candidates"))),
+                   "doc_id"))
     # A shingle is about six bytes of text, so text length stands for the size of the set.
     cells = bounded_cells(whole, "candidates", F.octet_length("text") / 6 + 1, SHINGLE_BLOCK, "doc_id")
     links = cells.mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
