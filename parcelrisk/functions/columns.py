@@ -71,7 +71,9 @@ def distance_band(km) -> Column:
 
 def days_between(start, end) -> Column:
     """Exact difference end - start in fractional days (microsecond precision)."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)).cast("double") / F.lit(MICROS_PER_DAY)
+    # Subtracting zone-free times gives an interval that no time zone enters.
+    seconds = (col_(end) - col_(start)).cast("interval second").cast("decimal(24,6)")
+    return (seconds * 1_000_000).cast("bigint").cast("double") / F.lit(MICROS_PER_DAY)
 
 
 def weekday_name(ts) -> Column:

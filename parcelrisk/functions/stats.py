@@ -4,12 +4,13 @@
 fails when one key (a state, or the whole table) holds a third of 100 TB.  The
 medians here are exact but distributed:
 
-1. One aggregation computes each group's count and a narrow value bracket from
-   ``percentile_approx`` whose rank error is bounded by ``1/accuracy``; the
-   bracket is widened so that it always contains the two middle ranks.
-2. A second aggregation counts the values below the bracket and collects only
-   the values inside it (about 1e-4 of the group), from which the middle
-   values are read by rank.
+1. One aggregation brackets the two middle ranks of each group with
+   ``percentile_approx``, whose rank error is bounded by ``1/accuracy``.
+2. A second aggregation counts the rows below and above the bracket and the
+   occurrences of each value inside it.  Both aggregations are partial before
+   any exchange, and repeated values cost one row however often they occur.
+3. The middle values are read off the running counts.  If a bracket should miss
+   them, its group is counted again over its whole range.
 
 Modes are computed from per-(group, value) counts, which Spark pre-aggregates
 map-side, so hot keys never reach one task whole.
@@ -19,20 +20,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .rows import with_row
+from ..session import materialize
 
 MEDIAN_ACCURACY = 100_000
 # Bracket half-width in quantile units: five times the sketch's rank error.
 _BRACKET = 5.0 / MEDIAN_ACCURACY
+# Groups up to this number have their brackets broadcast; more are joined by shuffling.
+BROADCAST_GROUPS = 500_000
 
+BELOW, INSIDE, ABOVE, MISSING = -1, 0, 1, 2
 
-def _keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if keys:
-        return left.join(right, list(keys), "inner")
-    return with_row(left, right)
+
+def median_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the two middle entries of a table of ``zone, value, n``.
+
+    ``n`` is how often a value occurs; entries are ordered by zone, then value.  The result has
+    ``lower`` and ``upper`` structs of zone and value, equal for an odd total.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("zone", "value")
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    ranked = counts.select(*keys, F.struct("zone", "value").alias("entry"), total.alias("total"),
+                           F.sum("n").over(ordered).alias("reached"))
+    # Ranks count from 0 and stay 64-bit integers.
+    lower, upper = F.expr("(total - 1) div 2"), F.expr("total div 2")
+    return ranked.groupBy(*keys).agg(F.min(F.when(F.col("reached") > lower, F.col("entry"))).alias("lower"),
+                                     F.min(F.when(F.col("reached") > upper, F.col("entry"))).alias("upper"))
+
+
+def _bracketed_counts(rows: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
+    joined = rows.join(brackets, groups)
+    zone = (F.when(F.col("value").isNull(), MISSING).when(F.col("value") < F.col("low"), BELOW)
+            .when(F.col("value") > F.col("high"), ABOVE).otherwise(INSIDE))
+    zoned = joined.select(*groups, zone.alias("zone"), F.when(zone == INSIDE, F.col("value")).alias("value"))
+    return zoned.groupBy(*groups, "zone", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
@@ -44,51 +67,30 @@ def exact_median(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     the result has exactly one row.  Null keys are treated as a group only when
     ``keys`` is empty; callers filter null keys first.
     """
-    keys = list(keys)
-    vals = {c: F.when(~F.isnan(F.col(c)), F.col(c).cast("double")) for c in columns}
-    base = df.select(*keys, *[vals[c].alias(f"__v{i}") for i, c in enumerate(columns)])
-    names = [f"__v{i}" for i in range(len(columns))]
-
-    pass1 = []
-    for v in names:
-        pass1.append(F.count(v).alias(f"{v}_n"))
-        pass1.append(F.percentile_approx(v, F.array(F.lit(0.5 - _BRACKET), F.lit(0.5 + _BRACKET)),
-                                         MEDIAN_ACCURACY).alias(f"{v}_q"))
-    stats = base.groupBy(*keys).agg(*pass1) if keys else base.agg(*pass1)
-    stats = stats.select(
-        *keys,
-        *[c for v in names for c in (
-            F.col(f"{v}_n"),
-            F.col(f"{v}_q")[0].alias(f"{v}_lo"),
-            F.col(f"{v}_q")[1].alias(f"{v}_hi"))])
-
-    joined = _keyed_join(base, stats, keys)
-    pass2 = []
-    for v in names:
-        inside = (F.col(v) >= F.col(f"{v}_lo")) & (F.col(v) <= F.col(f"{v}_hi"))
-        pass2.append(F.count_if(F.col(v) < F.col(f"{v}_lo")).alias(f"{v}_below"))
-        pass2.append(F.collect_list(F.when(inside, F.col(v))).alias(f"{v}_mid"))
-    per_group = joined.groupBy(*keys).agg(*pass2) if keys else joined.agg(*pass2)
-    if keys:
-        out = stats.join(per_group, keys, "left")
-    else:
-        out = with_row(stats, per_group)
-
-    result = []
-    for v, c in zip(names, columns):
-        n = F.col(f"{v}_n")
-        below = F.coalesce(F.col(f"{v}_below"), F.lit(0))
-        mid = F.array_sort(F.coalesce(F.col(f"{v}_mid"), F.array().cast("array<double>")))
-        k1 = F.floor((n - 1) / 2).cast("int") - below.cast("int")
-        k2 = F.floor(n / 2).cast("int") - below.cast("int")
-        covered = (k1 >= 0) & (k2 < F.size(mid))
-        lo_v = F.element_at(mid, k1 + 1)
-        hi_v = F.element_at(mid, k2 + 1)
-        med = (F.when(n == 0, F.lit(None).cast("double"))
-               .when(~covered, F.raise_error(F.lit(f"median bracket missed for {c}")).cast("double"))
-               .otherwise(lo_v + (hi_v - lo_v) * 0.5))
-        result.append(med.alias(f"{c}{suffix}"))
-    return out.select(*keys, *result)
+    keys, groups = list(keys), [*keys, "measure"]
+    values = [F.when(~F.isnan(F.col(c)), F.col(c).cast("double")) for c in columns]
+    rows = df.select(*keys, F.posexplode(F.array(*values)).alias("measure", "value"))
+    middle = F.percentile_approx("value", F.array(F.lit(0.5 - _BRACKET), F.lit(0.5 + _BRACKET)), MEDIAN_ACCURACY)
+    brackets = materialize(rows.groupBy(*groups).agg(middle.alias("q"))
+                           .select(*groups, F.get("q", F.lit(0)).alias("low"), F.get("q", F.lit(1)).alias("high")),
+                           "median_brackets")
+
+    def counted(part: DataFrame) -> DataFrame:
+        side = F.broadcast(part) if not keys or part.count() <= BROADCAST_GROUPS else part
+        counts = materialize(_bracketed_counts(rows, side, groups), "median_counts")
+        found = median_of_counts(counts.where(F.col("zone") != MISSING), groups)
+        return counts.select(*groups).distinct().join(found, groups, "left")
+
+    found = counted(brackets)
+    missed = (F.col("lower.zone") != INSIDE) | (F.col("upper.zone") != INSIDE)
+    again = found.where(missed).select(*groups)
+    if not again.isEmpty():
+        whole = again.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
+        found = found.where(~F.coalesce(missed, F.lit(False))).unionByName(counted(materialize(whole, "median_brackets")))
+    low, high = F.col("lower.value"), F.col("upper.value")
+    medians = [F.max(F.when(F.col("measure") == i, low + (high - low) * 0.5)).alias(f"{c}{suffix}")
+               for i, c in enumerate(columns)]
+    return found.groupBy(*keys).agg(*medians) if keys else found.agg(*medians)
 
 
 def modal_value(df: DataFrame, keys: Sequence[str], column: str | Column, alias: str) -> DataFrame:

@@ -108,7 +108,7 @@ def build_features(base: DataFrame, calendar: DataFrame) -> DataFrame:
     """Base table to labelled feature rows of valid delivered orders."""
     df = complete_orders(base)
     df = with_durations(df)
-    df = df.withColumn("is_delayed", (F.col("late_days_vs_estimate") > 0).cast("int"))
+    df = df.withColumn("is_delayed", delay_label())
     df = with_calendar(df)
     df = with_holiday_flag(df, calendar)
     df = with_route(df)

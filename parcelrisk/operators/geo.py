@@ -40,12 +40,12 @@ def zip_centroids(geo: DataFrame, normalize_city: bool = False) -> DataFrame:
     """
     r = _readings(geo).where(F.col(ZIP).isNotNull())
     city = city_key(CITY) if normalize_city else F.col(CITY)
-    # One pass over the readings reduces them to (zip, city, state) groups;
-    # the means and both modes are then cheap aggregates of that.
-    grouped = (r.groupBy(ZIP, city.alias("city"), F.col(STATE).alias("state"))
+    # One pass over the readings reduces them to stored (zip, city, state) groups;
+    # the means and both modes are then cheap aggregates of those.
+    grouped = materialize(r.groupBy(ZIP, city.alias("city"), F.col(STATE).alias("state"))
                 .agg(F.sum(LAT).alias("s_lat"), F.count(LAT).alias("n_lat"),
                      F.sum(LNG).alias("s_lng"), F.count(LNG).alias("n_lng"),
-                     F.count(F.lit(1)).alias("n")))
+                     F.count(F.lit(1)).alias("n")), "zip_groups")
     points = grouped.groupBy(ZIP).agg(
         (F.sum("s_lat") / F.sum("n_lat")).alias(LAT),
         (F.sum("s_lng") / F.sum("n_lng")).alias(LNG))

@@ -105,6 +105,7 @@ def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str =
     The range is one small aggregate, broadcast to the rows; each value is
     placed by arithmetic and then nudged across an edge if rounding put it on
     the wrong side of ``lo + i*w``, so inner edges belong to the upper bin.
+    Without values all bins are there, with null edges and no orders.
     """
     vals = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     rng = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"))
@@ -128,7 +129,6 @@ def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str =
             .select("bin", (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_start"),
                     (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("bin_end"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("orders"))
-            .where(F.col("bin_start").isNotNull())
             .orderBy("bin"))
 
 

@@ -31,8 +31,10 @@ STAGES = ["centroids", "located_orders", "feature_table"]
 def _publish(spark: SparkSession, df_writer, final: str) -> None:
     stage = f"{final}.staging-{uuid.uuid4().hex[:8]}"
     df_writer(stage)
-    if not store.rename(spark, stage, final) and not store.exists(spark, final):
-        raise RuntimeError(f"could not publish {final}")
+    if not store.rename(spark, stage, final):
+        if not store.exists(spark, final):
+            raise RuntimeError(f"could not publish {final}")
+        store.remove_staged(spark, stage)
 
 
 def build_resumable(spark: SparkSession, data_dir: str, root: str,
@@ -70,7 +72,7 @@ def build_resumable(spark: SparkSession, data_dir: str, root: str,
     if not store.exists(spark, final):
         joined = spark.read.parquet(located)
         base = geo.fill_missing_distance(joined).withColumn(
-            "distance_proxy_note", F.lit(tables.DISTANCE_PROXY_NOTE)).select(*tables.BASE_COLUMNS)
+            "distance_proxy_note", F.lit(tables.NEAREST_SELLER_NOTE)).select(*tables.BASE_COLUMNS)
         ft = feat.build_features(base, read_table(spark, data_dir, "holiday_calendar"))
         _publish(spark, lambda p: ft.write.parquet(p), final)
     return final
@@ -78,9 +80,7 @@ def build_resumable(spark: SparkSession, data_dir: str, root: str,
 
 def restart_feature_build_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build (or resume, or reuse) the staged feature table and return it."""
-    from ..session import shared_path
-
-    root = root or shared_path(spark, "resumable_build", unique=True)
+    root = root or tables.state_folder(spark, data_dir, "resumable_build")
     path = build_resumable(spark, data_dir, root)
     return spark.read.parquet(path).select("order_id", "delay_days", "is_delayed", "distance_km",
                                            "distance_band")

@@ -19,11 +19,12 @@ from ..operators import geo
 from ..session import materialize, shared_path
 from ..sources.tables import read_table
 
-# Constant note carried by every base-table row.
-DISTANCE_PROXY_NOTE = (
-    "Distance is computed as a nearest-seller proxy because the provided four-file subset "
-    "does not contain an order-level seller_id join."
-)
+# What every base-table row says about its distance.
+NEAREST_SELLER_NOTE = "distance_km: great-circle distance from the buyer to the nearest seller, whoever shipped the order"
+
+# Raised when a change of the code changes what is stored, so that older tables are built anew.
+LOOKUP_FORMAT = 1
+FEATURE_FORMAT = 1
 
 BASE_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -69,14 +70,14 @@ def stored_reading_lookup(spark: SparkSession, data_dir: str, name: str) -> Data
 
     The readings are the largest input and many jobs need the same small
     aggregates of them, so each is published once per version of the readings
-    (and of this code); later jobs read the stored table instead of scanning
+    (and of the stored format); later jobs read the stored table instead of scanning
     the readings again.
     """
     from ..sources import store
     from ..sources.tables import table_path
 
     key = store.fingerprint(spark, [table_path(data_dir, "geo_readings")])
-    path = shared_path(spark, "geo_lookups", f"{store.code_digest()}-{key}", name)
+    path = shared_path(spark, "geo_lookups", f"v{LOOKUP_FORMAT}-{key}", name)
     if store.exists(spark, path):
         return spark.read.parquet(path)
     return publish(READING_LOOKUPS[name](read_table(spark, data_dir, "geo_readings")), path)
@@ -101,10 +102,10 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     stage = f"{path}.staging-{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").parquet(stage)
-    if store.exists(spark, path):
+    if not store.rename(spark, stage, path):
+        if not store.exists(spark, path):
+            raise RuntimeError(f"could not publish table to {path}")
         store.remove_staged(spark, stage)
-    elif not store.rename(spark, stage, path) and not store.exists(spark, path):
-        raise RuntimeError(f"could not publish table to {path}")
     return spark.read.parquet(path)
 
 
@@ -127,13 +128,15 @@ def base_table(spark: SparkSession, data_dir: str, lookups: GeoLookups | None =
     The pre-fill rows are materialised: the fill median reads them twice and
     the output once, and nothing upstream is recomputed.
     """
-    rows, cust, sellers = located_rows(spark, data_dir, lookups)
+    _, cust, sellers = located_rows(spark, data_dir, lookups)
     nearest = geo.nearest_seller(
         cust.where(F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()),
         sellers)
-    joined = materialize(geo.attach_nearest_seller(rows, nearest), "located_orders")
+    # Buyers get their seller first, so the orders are shuffled once, by customer.
+    orders = feat.delivered_orders(read_table(spark, data_dir, "shop_orders"))
+    joined = materialize(feat.with_buyers(orders, geo.attach_nearest_seller(cust, nearest)), "located_orders")
     filled = geo.fill_missing_distance(joined)
-    return filled.withColumn("distance_proxy_note", F.lit(DISTANCE_PROXY_NOTE)).select(*BASE_COLUMNS)
+    return filled.withColumn("distance_proxy_note", F.lit(NEAREST_SELLER_NOTE)).select(*BASE_COLUMNS)
 
 
 def feature_rows(spark: SparkSession, data_dir: str, lookups: GeoLookups | None = None) -> DataFrame:
@@ -153,12 +156,21 @@ FEATURE_INPUTS = ["shop_orders", "buyers", "merchants", "geo_readings", "holiday
 
 
 def stored_feature_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the feature table of these inputs (and this code version) is stored."""
+    """Where the feature table of these inputs (and this format) is stored."""
+    from ..sources import store
+    from ..sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS])
+    return shared_path(spark, "feature_tables", f"v{FEATURE_FORMAT}-{key}")
+
+
+def state_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder where a job keeps what it has done with these inputs, the same for every call."""
     from ..sources import store
     from ..sources.tables import table_path
 
     key = store.fingerprint(spark, [table_path(data_dir, t) for t in FEATURE_INPUTS])
-    return shared_path(spark, "feature_tables", f"{store.code_digest()}-{key}")
+    return shared_path(spark, name, f"v{FEATURE_FORMAT}-{key}")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -289,7 +301,7 @@ base_table AS (
          CASE WHEN r.customer_lat IS NOT NULL AND r.customer_lng IS NOT NULL
                    AND r.distance_km IS NOT NULL THEN r.proxy_seller_state ELSE 'UNK' END
            AS proxy_seller_state,
-         '""" + DISTANCE_PROXY_NOTE + """' AS distance_proxy_note
+         '""" + NEAREST_SELLER_NOTE + """' AS distance_proxy_note
   FROM order_rows r CROSS JOIN fill_value f)
 """
 

@@ -128,7 +128,7 @@ def rank_results(results: DataFrame) -> DataFrame:
 
 def run_folder(spark: SparkSession, data_dir: str) -> str:
     key = store.fingerprint(spark, [table_path(data_dir, t) for t in RUN_INPUTS])
-    return shared_path(spark, "runs", f"v{RUN_FORMAT}-{store.code_digest()}-{key}")
+    return shared_path(spark, "runs", f"v{RUN_FORMAT}-{tables.FEATURE_FORMAT}-{key}")
 
 
 def build_lookups(spark: SparkSession, data_dir: str, history: DataFrame, out: str) -> dict:
@@ -196,7 +196,7 @@ def train_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
 
     total = sum(sizes.values())
     meta = spark.createDataFrame([(
-        tables.DISTANCE_PROXY_NOTE, total, sizes.get("train", 0), sizes.get("validation", 0),
+        tables.NEAREST_SELLER_NOTE, total, sizes.get("train", 0), sizes.get("validation", 0),
         sizes.get("test", 0), f"{key[0]} | {key[1]}", float(best["f1_score"]),
         float(threshold) if threshold is not None else ev.DEFAULT_THRESHOLD)],
         "distance_proxy_note string, rows_modeled bigint, train_rows bigint, validation_rows bigint,"

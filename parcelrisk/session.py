@@ -61,8 +61,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path under the shared folder; ``unique`` appends a fresh run id."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     tail = list(parts)
     if unique:
         tail.append(uuid.uuid4().hex[:12])

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,9 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic on HDFS and local disks: readers see the old path or the new one."""
+    """Atomic on HDFS and local disks: readers see the old path or the new one.
+
+    False if ``dst`` exists already; a rename onto a folder would move ``src`` into it.
+    """
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return False
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -56,7 +62,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Digest of the paths and their files' sizes and modification times."""
+    """Digest of the paths and their files' sizes and modification times.
+
+    Spark lists the files and adds up a hash of each, so the driver handles one row per path.
+    """
     h = hashlib.sha256()
     for path in paths:
         fs, p = _fs(spark, path)
@@ -64,23 +73,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         if not fs.exists(p):
             h.update(b"missing")
             continue
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-        for e in sorted(entries):
-            h.update(repr(e).encode())
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select("path", "length", "modificationTime"))
+        found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+        h.update(repr(tuple(map(str, found.first()))).encode())
     return h.hexdigest()[:20]
-
-
-def code_digest() -> str:
-    """Digest of this library's source, so stored results never outlive the code."""
-    import pathlib
-
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha256()
-    for f in sorted(root.rglob("*.py")):
-        h.update(str(f.relative_to(root)).encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]

@@ -35,9 +35,11 @@ from ..functions.rows import with_row
 STREAM_COLUMNS = ["order_id", "customer_state", "distance_km", "proxy_seller_state", "delay_days",
                   "late_days_vs_estimate", "is_delayed", "promised_lead_days", "distance_band",
                   "route_pair"]
+# Order files taken into one micro-batch, so a first run does not hold a whole backlog.
+FILES_PER_BATCH = 1_000
 
 
-def order_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def order_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Orders as a stream with the declared schema; files are taken in name order.
 
     ``path`` is a folder of Parquet files, a glob, or a single file (which
@@ -46,9 +48,7 @@ def order_stream(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(SCHEMAS["shop_orders"]).option("latestFirst", "false")
     if path.endswith(".parquet"):
         path = f"{path[:-1]}[{path[-1]}]"
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class StaticGeography:
@@ -86,7 +86,7 @@ class StaticGeography:
             F.when(located, F.col("proxy_seller_id")).alias("proxy_seller_id"),
             F.when(located, F.col("proxy_seller_state")).otherwise(F.lit("UNK")).alias("proxy_seller_state"),
             "delay_days", "late_days_vs_estimate",
-            (F.col("late_days_vs_estimate") > 0).cast("int").alias("is_delayed"),
+            feat.delay_label().alias("is_delayed"),
             "promised_lead_days", F.coalesce(keep, F.lit(False)).alias("kept"))
 
 
@@ -98,7 +98,7 @@ def _batch_writer(out: str):
 
 
 def run_feature_stream(spark: SparkSession, data_dir: str, orders_path: str, out: str,
-                       checkpoint: str, files_per_batch: int | None = None) -> None:
+                       checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every available order file into ``out`` and stop."""
     geo_static = StaticGeography(spark, data_dir)
     stream = geo_static.enrich(order_stream(spark, orders_path, files_per_batch))
@@ -123,10 +123,12 @@ def read_feature_stream(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_feature_table_job(spark: SparkSession, data_dir: str, out: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
-    """Stream the orders table through the feature build and return the result."""
-    from ..session import shared_path
+    """Stream the orders table through the feature build and return the result.
 
-    root = shared_path(spark, "feature_stream", unique=True)
+    Rows and progress are kept per version of the inputs, so a later call goes on where the last
+    one stopped and takes only order files it has not seen.
+    """
+    root = tables.state_folder(spark, data_dir, "feature_stream")
     out = out or os.path.join(root, "rows")
     checkpoint = checkpoint or os.path.join(root, "checkpoint")
     run_feature_stream(spark, data_dir, table_path(data_dir, "shop_orders"), out, checkpoint)
@@ -146,7 +148,7 @@ def _complete_writer(out: str):
 
 
 def run_lane_volume_stream(spark: SparkSession, data_dir: str, orders_path: str, out: str,
-                           checkpoint: str, files_per_batch: int | None = None) -> None:
+                           checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Running totals per (lane, band) and per located distance, kept in streaming state.
 
     Rows without a buyer point have no band until the fill median is known,
@@ -199,12 +201,7 @@ def weighted_median(df: DataFrame, value: str, weight: str) -> DataFrame:
 
 def read_lane_volume(spark: SparkSession, out: str) -> DataFrame:
     totals = _latest(spark, os.path.join(out, "totals"))
-    dist_path = os.path.join(out, "distances")
-    try:
-        dist = _latest(spark, dist_path)
-        fill = weighted_median(dist, "distance_km", "n")
-    except Exception:
-        fill = spark.createDataFrame([(None,)], "median double")
+    fill = weighted_median(_latest(spark, os.path.join(out, "distances")), "distance_km", "n")
     band = F.when(F.col("filled"), distance_band(F.col("median"))).otherwise(F.col("band"))
     return (with_row(totals, fill).withColumn("distance_band", band)
             .groupBy("shipping_lane", "distance_band")
@@ -215,9 +212,8 @@ def read_lane_volume(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_lane_volume_job(spark: SparkSession, data_dir: str, out: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
-    from ..session import shared_path
-
-    root = shared_path(spark, "lane_volume_stream", unique=True)
+    """Running lane totals over the orders table, kept and continued like the feature stream."""
+    root = tables.state_folder(spark, data_dir, "lane_volume_stream")
     out = out or os.path.join(root, "state")
     checkpoint = checkpoint or os.path.join(root, "checkpoint")
     run_lane_volume_stream(spark, data_dir, table_path(data_dir, "shop_orders"), out, checkpoint)
