@@ -105,13 +105,14 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
     def end_block() -> None:
         if run:
             text = " ".join("".join(run).split())
-            run.clear()
             if text:
                 top = open_regions[-1]
                 top.texts.append(text)
-                top.size += len(text)
-                if template and text_token(text) in template:
-                    top.template += len(text)
+                if template:
+                    parts = [part for piece in run if (part := " ".join(piece.split()))]
+                    top.size += sum(map(len, parts))
+                    top.template += sum(len(part) for part in parts if text_token(part) in template)
+            run.clear()
 
     def close() -> None:
         nonlocal apart, within
