@@ -150,6 +150,22 @@ def test_packing_holds_each_token_once(spark):
     assert len(places) == len(texts)
 
 
+@needs_tokenizers
+def test_words_encoded_apart_equal_whole_texts():
+    """Letters that change their number of parts when normalised, and every character beside others."""
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    signs = [chr(c) for c in (*range(0x21, 0xD7FF), *range(0xE000, 0x1FFFF))]
+    texts = ["İstanbul İ. plain word", "don't DON'T it's. ''s x's's", "\ufb01 \ufb1d\ufb1d. \u2126 A\u030a e\u0301",
+             "B<|endoftext|>C C<|END", *ODD, "".join(signs), " ".join(s + "." for s in signs), " ".join(s + "b" for s in signs)]
+    library, words = Tokenizer.from_str(source), packing.WordTokens(source)
+    for text in texts * 2:
+        wanted = library.encode(text or "", add_special_tokens=False).ids + [packing.END_OF_TEXT]
+        assert words.encode([text and text.encode()])[0].tolist() == wanted
+
+
 def test_neighbours_rank_shared_rare_terms_first():
     docs = [np.array(x, np.uint32) for x in ([1, 2, 3, 9], [5, 6, 7, 9], [1, 2, 8, 9], [4, 4, 4, 9])]
     best = packing.Neighbours(docs).of(docs[0], np.array([False, True, True, True]), 3)
