@@ -132,6 +132,27 @@ def duration_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, column: str =
             .orderBy("bin"))
 
 
+def dashboard_charts(df: DataFrame) -> DataFrame:
+    """Transit-time distribution, delay by weekday and by month in one table, a row per chart position.
+
+    The bin edges come from the given rows.  Without rows there are still 50 bins, with null edges,
+    and seven weekdays, but no month.
+    """
+    no_edge, no_rate = F.lit(None).cast("double"), F.lit(None).cast("double")
+    bins = duration_histogram(df).select(
+        F.lit("distribution").alias("chart"), F.col("bin").alias("position"),
+        F.lit(None).cast("string").alias("label"), "bin_start", "bin_end", "orders",
+        no_rate.alias("delayed_pct"))
+
+    def calendar(chart: str, rows: DataFrame, position: str, label: str) -> DataFrame:
+        return rows.select(F.lit(chart).alias("chart"), F.col(position).cast("int").alias("position"),
+                           F.col(label).alias("label"), no_edge.alias("bin_start"),
+                           no_edge.alias("bin_end"), "orders", "delayed_pct")
+
+    return (bins.unionByName(calendar("weekday", delay_by_weekday(df), "day_index", "day_of_week"))
+            .unionByName(calendar("month", delay_by_month(df), "month_num", "month")))
+
+
 def with_lane(df: DataFrame) -> DataFrame:
     return df.withColumn("shipping_lane", shipping_lane("proxy_seller_state", "customer_state"))
 

@@ -112,6 +112,42 @@ r1 AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
 r AS (SELECT lo, hi, (hi - lo) / 50.0 AS w FROM r1)""")
 
 
+# Points of the distance versus transit-time chart, which draws a sample of the slice.
+SCATTER_POINTS = 4_000
+
+
+def sliced_dashboard_charts_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Data of the slice's charts; the points of its scatter chart are written to ``path``."""
+    orders = _slice(_ft(spark, data_dir))
+    path = path or shared_path(spark, "scatter_points", unique=True)
+    reports.sample_orders(orders, SCATTER_POINTS).write.mode("errorifexists").parquet(path)
+    return reports.dashboard_charts(orders)
+
+
+SLICED_DASHBOARD_CHARTS_SQL = with_feature_table("""
+SELECT 'distribution' AS chart, CAST(b.i AS INTEGER) AS position, CAST(NULL AS VARCHAR) AS label,
+       r.lo + b.i * r.w AS bin_start, r.lo + (b.i + 1) * r.w AS bin_end,
+       CAST(count(s.delay_days) AS BIGINT) AS orders, CAST(NULL AS DOUBLE) AS delayed_pct
+FROM r CROSS JOIN (SELECT range AS i FROM range(50)) b
+LEFT JOIN slice s ON s.delay_days >= r.lo + b.i * r.w
+ AND (s.delay_days < r.lo + (b.i + 1) * r.w OR (b.i = 49 AND s.delay_days <= r.hi))
+GROUP BY b.i, r.lo, r.w
+UNION ALL
+SELECT 'weekday', CAST(d.i AS INTEGER), d.name, NULL, NULL, CAST(count(s.order_id) AS BIGINT),
+       avg(s.is_delayed) * 100.0
+FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'), (4, 'Friday'),
+             (5, 'Saturday'), (6, 'Sunday')) d(i, name)
+LEFT JOIN slice s ON s.day_of_week = d.name GROUP BY d.i, d.name
+UNION ALL
+SELECT 'month', CAST(month_num AS INTEGER), month, NULL, NULL, CAST(count(*) AS BIGINT),
+       avg(is_delayed) * 100.0
+FROM slice GROUP BY month_num, month""", extra_ctes="""
+slice AS (SELECT * FROM feature_table WHERE """ + _SLICE_WHERE + """),
+ends AS (SELECT min(delay_days) AS mn, max(delay_days) AS mx FROM slice),
+r AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi, (hi - lo) / 50.0 AS w FROM ends)""")
+
+
 def top_lanes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_lanes(_ft(spark, data_dir))
 

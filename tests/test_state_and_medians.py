@@ -9,7 +9,7 @@ import pytest
 from parcelrisk.functions.columns import days_between
 from parcelrisk.functions.stats import exact_median, median_of_counts
 from parcelrisk.operators import features as feat
-from parcelrisk.operators.reports import duration_histogram
+from parcelrisk.operators.reports import dashboard_charts, duration_histogram
 from parcelrisk.sources import store
 from parcelrisk.streaming import snapshot
 
@@ -98,3 +98,12 @@ def test_snapshot_job_called_twice_merges_into_one_store(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert sorted(snapshot.upsert_order_snapshot_job(spark, folder).collect(), key=str) == \
         sorted(snapshot.upsert_order_snapshot_job(spark, folder).collect(), key=str)
+
+
+def test_dashboard_charts_of_an_empty_slice(spark):
+    """Fifty bins without edges, seven empty weekdays and no month."""
+    empty = spark.createDataFrame([], "delay_days double, day_of_week string, month_num int, month string, is_delayed int")
+    rows = dashboard_charts(empty).collect()
+    assert sorted((r.chart, r.position) for r in rows) == (
+        [("distribution", i) for i in range(50)] + [("weekday", i) for i in range(7)])
+    assert all((r.bin_start, r.bin_end, r.orders, r.delayed_pct) == (None, None, 0, None) for r in rows)
