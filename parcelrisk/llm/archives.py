@@ -41,6 +41,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     largest id is stored whole; the others become revisit records that refer to it.  A null html
     is an empty payload, a null url has no target header, and rows that repeat the largest id are
     all stored whole.  Line breaks in urls are percent-encoded.
+
+    Each file is one gzip stream, to be read from its start; records have no streams of their own.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("html"))
@@ -69,7 +71,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                F.concat(F.lit("Content-Length: "), F.octet_length(block))),
         F.lit(2 * END), block)
     # A record ends with two line breaks, which the text writer puts after each row.
-    rows.select(record.alias("value")).write.option("lineSep", 2 * END).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", 2 * END).text(path, compression="gzip")
 
 
 class Files(InputPartition):
