@@ -19,10 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelrisk.session import materialize
+
 TEMPLATE_WORDS = 30
 LEAST_PAGES = 3
 LEAST_CLASS = 2
 TEMPLATE_SHARE = 0.8
+BROADCAST_TOKENS = 4_000_000
+HOST_PARTS = 64
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -211,6 +215,20 @@ def host_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
 
 
+def with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``pages`` with the ``template`` of their host, null if it has none.
+
+    Templates of up to ``BROADCAST_TOKENS`` tokens in all are sent to the pages, which stay where
+    they are.  Larger ones meet them by a shuffle, each host dealt to ``HOST_PARTS`` tasks.
+    """
+    templates = materialize(templates, "templates")
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_TOKENS:
+        return pages.join(F.broadcast(templates), "host", "left")
+    dealt = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)))
+    copies = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)).cast("array<long>")))
+    return dealt.join(copies, ["host", "part"], "left").drop("part")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for each row of ``page_id, url, html``.
 
@@ -233,7 +251,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"),
                                               pa.array(found, pa.string())], ["page_id", "url", "text"])
 
-    return (pages.join(host_templates(pages), "host", "left").select("page_id", "url", "host", "html", "template")
+    return (with_templates(pages, host_templates(pages)).select("page_id", "url", "host", "html", "template")
             .mapInArrow(run, "page_id long, url string, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 

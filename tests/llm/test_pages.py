@@ -2,7 +2,9 @@
 
 import hashlib
 
-from parcelrisk.llm import archives
+import pytest
+
+from parcelrisk.llm import archives, main_text as extraction
 from parcelrisk.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/">Home</a></nav>
@@ -17,7 +19,9 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
-def test_text_that_a_host_repeats_is_template(spark):
+@pytest.mark.parametrize("broadcast_tokens", [1_000, 0])
+def test_text_that_a_host_repeats_is_template(spark, monkeypatch, broadcast_tokens):
+    monkeypatch.setattr(extraction, "BROADCAST_TOKENS", broadcast_tokens)
     html = "<div class=x1>Join our club <b>today</b></div><div><p>Story number {0} of {0}.</p></div>"
     rows = [(i, f"http://a.example/{i}", html.format(i)) for i in range(6)]
     rows += [(10, "http://b.example/", html.format(10)), (11, None, None), (11, None, None)]
