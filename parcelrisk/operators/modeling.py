@@ -2,8 +2,9 @@
 
 Preprocessing is fitted with DataFrame aggregations (exact medians, modes,
 population mean and deviation, sorted category vocabularies); only those
-statistics reach the driver, and applying them is a projection of built-in
-expressions, so it runs inside whole-stage code generation on every row.
+statistics reach the driver, where the fitted models hold a weight per
+category anyway.  The models get sparse vectors, whose size does not grow
+with the number of categories.
 The classifiers are MLlib estimators, distributed over the training rows.
 """
 
@@ -15,7 +16,8 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        LogisticRegression, LogisticRegressionModel)
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +55,6 @@ BOOSTING = dict(maxIter=800, maxDepth=4, stepSize=0.03, subsamplingRate=0.9,
 # instance weight; MLlib takes it as a fraction of the total weight.
 MIN_CHILD_HESSIAN = 5.0
 LOGISTIC_MAX_ITER = 2000
-# Largest vocabulary one categorical column may bring to the driver.
-MAX_CATEGORIES = 100_000
 
 
 def _slot_flag(pos: Column):
@@ -119,8 +119,34 @@ class Preprocessor:
 
     def transform(self, df: DataFrame, keep: list[str] | None = None,
                   scaled: bool | None = None) -> DataFrame:
+        """``keep`` and the vector ``features``: the slots of ``feature_array``, zeros left out.
+
+        A numeric column without any value in training has no median; its missing values are 0.
+        """
         keep = keep or []
-        return df.select(*keep, array_to_vector(self.feature_array(scaled)).alias("features"))
+        # Names of their own, since ``keep`` may hold the same columns.
+        numbers = [F.coalesce(x, F.lit(0.0)).alias(f"__number_{i}")
+                   for i, x in enumerate(self.numeric_columns(scaled))]
+        coded = {f"__category_{i}": c for i, c in enumerate(self.categorical) if self.vocab[c]}
+        texts = dict(zip(self.categorical, self.categorical_columns()))
+        rows = df.select(*keep, *numbers, *[texts[c].alias(name) for name, c in coded.items()])
+        blocks = [f"__number_{i}" for i in range(len(numbers))]
+        if coded:
+            places, flags = [f"{n}_place" for n in coded], [f"{n}_flags" for n in coded]
+            # Unseen categories get a place beyond the last, for which the encoder sets no flag.
+            rows = StringIndexerModel.from_arrays_of_labels(
+                [self.vocab[c] for c in coded.values()], inputCols=list(coded), outputCols=places,
+                handleInvalid="keep").transform(rows)
+            for place, c in zip(places, coded.values()):
+                # The encoder needs the number of places only; it refuses an empty text as a name.
+                rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(self.vocab[c])}})
+            rows = OneHotEncoder(inputCols=places, outputCols=flags, dropLast=True,
+                                 handleInvalid="keep").fit(rows).transform(rows)
+            blocks += flags
+        rows = VectorAssembler(inputCols=blocks, outputCol="__features").transform(rows)
+        # The new metadata replaces a description of every slot.
+        features = F.col("__features").alias("features", metadata={"slots": self.slot_count()})
+        return rows.select(*rows.columns[:len(rows.columns) - 1 - len(numbers) - 3 * len(coded)], features)
 
     def slot_names(self) -> list[str]:
         return list(self.numeric) + [f"{c}_{v}" for c in self.categorical for v in self.vocab[c]]
@@ -165,11 +191,6 @@ def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: list[str
         stacked = imputed.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(c).alias("category")) for c in categorical
         ])).alias("s")).select("s.*").where(F.col("category").isNotNull()).distinct()
-        sizes = {r["column"]: r["n"] for r in stacked.groupBy("column").count()
-                 .withColumnRenamed("count", "n").collect()}
-        too_big = [c for c, n in sizes.items() if n > MAX_CATEGORIES]
-        if too_big:
-            raise ValueError(f"categorical columns with too many categories: {too_big}")
         vocab = {c: [] for c in categorical}
         for r in stacked.collect():
             vocab[r["column"]].append(r["category"])

@@ -103,6 +103,9 @@ def run_experiments(spark: SparkSession, features: DataFrame, boosting: dict | N
         t = _scores(fitted[(i, "final")], test, i, "test")
         val_scores = v if val_scores is None else val_scores.unionByName(v)
         test_scores = t if test_scores is None else test_scores.unionByName(t)
+    # Both are read more than once, and scoring walks through every tree.
+    val_scores = materialize(val_scores, "validation_scores")
+    test_scores = materialize(test_scores, "test_scores")
     tuned = ev.tune_threshold(val_scores).select(
         "experiment_id", F.col("best_threshold").alias("decision_threshold"))
     metrics = ev.classification_metrics(test_scores, tuned)

@@ -98,6 +98,20 @@ def test_unseen_category_sets_no_slot(spark):
     other = spark.createDataFrame([("z", 3.0)], "month string, promised_lead_days double")
     arr = other.select(pre.feature_array().alias("f")).first().f
     assert arr == [3.0, 0.0, 0.0]
+    assert list(pre.transform(other).first().features.toArray()) == arr
+
+
+def test_vectors_equal_arrays_and_take_many_categories(spark):
+    train = spark.range(100_050).selectExpr("if(id = 0, '', concat('k', id)) AS route_pair", "if(id % 3 = 0, NULL, id) AS distance_km",
+                                            "CAST(NULL AS STRING) AS month", "CAST(NULL AS DOUBLE) AS customer_lat")
+    pre = md.fit_preprocessor(train, ["distance_km", "customer_lat"], ["month", "route_pair"], scale=False)
+    rows = train.where("distance_km = 7 OR distance_km IS NULL AND route_pair = 'k9'").withColumn("features", F.lit(1))
+    got = pre.transform(rows, keep=["distance_km", "route_pair"]).collect()
+    assert pre.slot_count() == 100_052
+    for r in got:
+        assert r.features.size == 100_052 and r.features[1] == 0.0
+        assert r.features[0] == (7.0 if r.distance_km == 7 else pre.medians["distance_km"])
+        assert list(r.features.indices[1:]) == [pre.offsets()["route_pair"][r.route_pair]]
 
 
 def test_assembled_vectors_have_one_flag_per_column(spark, sf001):
