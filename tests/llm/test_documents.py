@@ -98,6 +98,27 @@ def test_benchmark_passages_are_found_through_edits(spark):
     assert decontamination.contaminated(documents(spark, texts), benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("copied", [False, True])
+def test_heavily_edited_benchmark_passages_are_found(spark, copied):
+    """Every passage that reaches the score, also if no two of its words stand side by side any more."""
+    items, rnd = [prose(2000 + i, 30, 600) for i in range(20)], random.Random(3)
+    texts, wanted = [], set()
+    for i, item in enumerate(items):
+        for share in (0.2, 0.25, 0.3):
+            words = item.split()
+            for at in rnd.sample(range(30), round(30 * share)):
+                words[at] = f"edit{rnd.random()}"
+            wanted.add((len(texts), i))
+            texts.append(f"{prose(i, 40, 600)} {' '.join(words)} {prose(i + 50, 40, 600)}")
+    wanted.add((len(texts), 0))
+    texts.append(" between ".join(items[0].split()))
+    whole = [f"{prose(9)} {item}" for item in items] if copied else []
+    wanted |= {(len(texts) + i, i) for i in range(len(whole))}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, texts + whole), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted
+
+
 def plain_alignment(a, b):
     table = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, x in enumerate(a, 1):
