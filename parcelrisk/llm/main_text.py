@@ -63,12 +63,23 @@ class Region:
         self.size = self.template = 0
 
 
-def kind_of(tag: str, attributes: str, inside_article: bool) -> str:
-    """``apart`` for boilerplate, ``article``, ``main`` or plain ``region``."""
+def names_boilerplate(name: str) -> bool:
+    """Whether the whole class or id says so: ``nav-menu`` does, ``has-sidebar`` does not."""
+    words = _WORDS.findall(name)
+    return bool(words) and BOILERPLATE.issuperset(words)
+
+
+def kind_of(tag: str, attributes: str, inside_article: bool, inside: bool) -> str:
+    """``apart`` for boilerplate, ``article``, ``main`` or plain ``region``.
+
+    ``inside`` tells whether the element lies in an article or in boilerplate.
+    """
     if tag in APART or tag in OUTER and not inside_article:
         return "apart"
     names = " ".join(a or b or c for a, b, c in NAME.findall(attributes)).lower() if attributes else ""
-    if tag not in ("body", "html") and (names and not BOILERPLATE.isdisjoint(_WORDS.findall(names))
+    # An article or main element is judged by its names only inside another region, as comments are.
+    named = tag not in ("article", "main") or inside
+    if tag not in ("body", "html") and (named and any(map(names_boilerplate, names.split()))
                                         or attributes and HIDDEN.search(attributes)):
         return "apart"
     if tag == "article" or not ARTICLE.isdisjoint(names.split()):
@@ -158,7 +169,7 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
         elif tag in INLINE and not match[4]:
             continue
         else:
-            kind = kind_of(tag, match[4], within > 0)
+            kind = kind_of(tag, match[4], within > 0, within + apart > 0)
             if tag in INLINE and kind != "apart":
                 continue
             if apart and tag in ("article", "main") and kind != "apart":

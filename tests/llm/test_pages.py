@@ -19,6 +19,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(None) == main_text("") == main_text("<script>x") == ""
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article class="post category-search"><p>Text</article>', "Text"),
+    ('<article class="related"><p>Text</article>', "Text"),
+    ('<div class="page with-sidebar"><p>Text</p><div class="nav-menu">Menu</div><div id="sidebar-1">Side</div></div>', "Text"),
+    ('<article><p>Text</p><div id="comments"><article class="comment">First!</article></div></article>', "Text"),
+])
+def test_a_part_of_a_name_does_not_make_boilerplate(html, text):
+    assert main_text(html) == text
+
+
 @pytest.mark.parametrize("broadcast_tokens", [1_000, 0])
 def test_text_that_a_host_repeats_is_template(spark, monkeypatch, broadcast_tokens):
     monkeypatch.setattr(extraction, "BROADCAST_TOKENS", broadcast_tokens)
