@@ -171,6 +171,21 @@ def test_packing_holds_each_token_once(spark):
     assert len(places) == len(texts)
 
 
+@needs_tokenizers
+def test_related_documents_meet_across_partitions(spark, monkeypatch):
+    """Topics are dealt over all partitions in turn, and a shard holds far less than all documents."""
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20_000)
+    topics = "volcano guitar penguin bicycle cathedral diamond elephant football".split()
+    rnd = random.Random(4)
+    texts = [" ".join(rnd.choice(["the", "of", "and", "with", "from", topics[i % 8]]) for _ in range(400)) for i in range(400)]
+    docs = documents(spark, texts).repartition(16)
+    sequences = {}
+    for r in packing.pack_documents(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json")).collect():
+        sequences.setdefault(r.sequence_id, []).append(r.doc_id % 8)
+    alike = sum(max(map(own.count, own)) for own in sequences.values())
+    assert alike > 0.85 * sum(map(len, sequences.values()))
+
+
 @needs_tokenizers
 def test_words_encoded_apart_equal_whole_texts():
     """Letters that change their number of parts when normalised, and every character beside others."""
