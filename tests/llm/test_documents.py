@@ -208,6 +208,14 @@ def test_neighbours_rank_shared_rare_terms_first():
     assert best[0] == 2
 
 
+def test_neighbours_are_ranked_by_all_terms():
+    """The first document's 30 repeated terms tell most, but the last one shares 200 others."""
+    seed = np.array([*range(30)] * 3 + [*range(30, 230)], np.uint32)
+    docs = [seed, np.array([*range(10), *range(300, 490)], np.uint32), np.arange(30, 230, dtype=np.uint32)]
+    docs += [np.arange(500 + 200 * i, 700 + 200 * i, dtype=np.uint32) for i in range(5)]
+    assert packing.Neighbours(docs).of(seed, np.arange(8) > 0, 2).tolist() == [2, 1]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     card, text = "4041894974608795", "pay {0} or {0}, mail und.34@mail7.example.com, +1 (217) 555-7713 23.25.14.120 078-05-1120"
     texts = [text.format(card), f"{card} on 2017-03-04 and 31.12.1999", "4041894974608796 999.1.1.1 2017-13-41 v2.0", *ODD]
