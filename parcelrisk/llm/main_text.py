@@ -1,6 +1,6 @@
 """Main text of web pages, by deducing the template that a host's pages share.
 
-Tokens of a page are its tags and its short texts.  Tokens with the same occurrence vector over a
+Tokens of a page are its tags and its texts.  Tokens with the same occurrence vector over a
 host's pages form an equivalence class; classes found on most pages are the host's template.  A
 region whose text is template text is boilerplate, as is one named for a menu, footer, advert and
 the like; what remains in the slots is the article.
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from parcelrisk.session import materialize
 
-TEMPLATE_WORDS = 30
 LEAST_PAGES = 3
 LEAST_CLASS = 2
 TEMPLATE_SHARE = 0.8
@@ -92,13 +91,12 @@ def text_token(text: str) -> int:
 
 
 def page_tokens(html: str) -> Counter:
-    """How often each token stands on the page: opening tags with their names, and short texts."""
+    """How often each token stands on the page: opening tags with their names, and texts."""
     found: Counter = Counter()
     for match in TOKEN.finditer(html):
         tag, text = match[3], match[5]
         if text and (text := " ".join(unescape(text).split())):
-            if text.count(" ") < TEMPLATE_WORDS:
-                found[text_token(text)] += 1
+            found[text_token(text)] += 1
         elif tag and not match[2]:
             names = "|".join(a or b or c for a, b, c in NAME.findall(match[4]))
             found[text_token(f"<{tag.lower()} {names}>")] += 1
@@ -122,11 +120,16 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
             text = " ".join("".join(run).split())
             if text:
                 top = open_regions[-1]
-                top.texts.append(text)
+                size = known = 0
                 if template:
                     parts = [part for piece in run if (part := " ".join(piece.split()))]
-                    top.size += sum(map(len, parts))
-                    top.template += sum(len(part) for part in parts if text_token(part) in template)
+                    size = sum(map(len, parts))
+                    known = sum(len(part) for part in parts if text_token(part) in template)
+                    top.size += size
+                    top.template += known
+                # An article may repeat a sentence of others; elsewhere a repeated block is template.
+                if within or not size or known < TEMPLATE_SHARE * size:
+                    top.texts.append(text)
             run.clear()
 
     def close() -> None:

@@ -42,6 +42,14 @@ def test_text_that_a_host_repeats_is_template(spark, monkeypatch, broadcast_toke
     assert got[7:] == [(11, "", 0)] * 2
 
 
+def test_repeated_text_of_any_length_and_place_is_template(spark):
+    long = " ".join(f"term{i}" for i in range(60))
+    html = "<body><p>{1}</p><p>Story number {0}.</p><p>All rights reserved</p></body>"
+    rows = [(i, f"http://a.example/{i}", html.format(i, long)) for i in range(6)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(i, f"Story number {i}.") for i in range(6)]
+
+
 def test_archives_round_trip_and_take_over_filters(spark, tmp_path):
     long = "WARC/1.1\r\n\r\né" * 200
     rows = [(1, "http://a/1", long), (2, "http://a/2\nx", "short"), (3, None, long), (4, "http://a/4", "short"), (5, "u", None)]
