@@ -5,7 +5,7 @@ population mean and deviation, sorted category vocabularies); only those
 statistics reach the driver, where the fitted models hold a weight per
 category anyway.  The models get sparse vectors, whose size does not grow
 with the number of categories.
-The classifiers are MLlib estimators, distributed over the training rows.
+Logistic regression is MLlib's; the boosted trees are in ``boosting``.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ import json
 import os
 from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression, LogisticRegressionModel)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.stats import exact_median, modal_value
+from ..session import materialize
+from .boosting import Settings, Trees, fit_trees, score_trees
 
 # Feature columns in the order the models list them.
 BASE_FEATURES = ["promised_lead_days", "purchase_hour", "is_holiday", "is_weekend", "day_of_week",
@@ -46,14 +47,6 @@ def split_feature_types(columns: list[str]) -> tuple[list[str], list[str]]:
     return numeric, categorical
 
 
-# Boosted-trees settings: 800 trees of depth 4, rate 0.03, row and column
-# sampling 0.9, seed 42.
-BOOSTING = dict(maxIter=800, maxDepth=4, stepSize=0.03, subsamplingRate=0.9,
-                featureSubsetStrategy="0.9", seed=42, maxBins=32)
-# Minimum child weight in log-loss Hessian units.  A row of weight w near
-# p = 0.5 carries Hessian 0.25 * w, so each child needs about 4x this much
-# instance weight; MLlib takes it as a fraction of the total weight.
-MIN_CHILD_HESSIAN = 5.0
 LOGISTIC_MAX_ITER = 2000
 
 
@@ -117,36 +110,51 @@ class Preprocessor:
             pieces.append(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), _slot_flag(pos)))
         return F.concat(*pieces) if len(pieces) > 1 else pieces[0]
 
-    def transform(self, df: DataFrame, keep: list[str] | None = None,
-                  scaled: bool | None = None) -> DataFrame:
-        """``keep`` and the vector ``features``: the slots of ``feature_array``, zeros left out.
+    def coded(self, df: DataFrame, keep: list | None = None) -> DataFrame:
+        """``keep``, then ``number_i`` for each numeric column and ``place_i`` for each categorical one.
 
-        A numeric column without any value in training has no median; its missing values are 0.
+        Numbers are imputed (and scaled if the models need it), places are positions in the column's
+        vocabulary; an unseen category gets the place beyond the last.  Categorical columns without
+        any category in training are left out.  A numeric column without any value in training has no
+        median; its missing values are 0.
         """
-        keep = keep or []
-        # Names of their own, since ``keep`` may hold the same columns.
-        numbers = [F.coalesce(x, F.lit(0.0)).alias(f"__number_{i}")
-                   for i, x in enumerate(self.numeric_columns(scaled))]
-        coded = {f"__category_{i}": c for i, c in enumerate(self.categorical) if self.vocab[c]}
+        numbers = [F.coalesce(x, F.lit(0.0)).alias(f"number_{i}") for i, x in enumerate(self.numeric_columns())]
+        coded = [c for c in self.categorical if self.vocab[c]]
         texts = dict(zip(self.categorical, self.categorical_columns()))
-        rows = df.select(*keep, *numbers, *[texts[c].alias(name) for name, c in coded.items()])
-        blocks = [f"__number_{i}" for i in range(len(numbers))]
-        if coded:
-            places, flags = [f"{n}_place" for n in coded], [f"{n}_flags" for n in coded]
-            # Unseen categories get a place beyond the last, for which the encoder sets no flag.
-            rows = StringIndexerModel.from_arrays_of_labels(
-                [self.vocab[c] for c in coded.values()], inputCols=list(coded), outputCols=places,
-                handleInvalid="keep").transform(rows)
-            for place, c in zip(places, coded.values()):
+        rows = df.select(*(keep or []), *numbers, *[texts[c].alias(f"__text_{i}") for i, c in enumerate(coded)])
+        if not coded:
+            return rows
+        names = [f"__text_{i}" for i in range(len(coded))]
+        rows = StringIndexerModel.from_arrays_of_labels(
+            [self.vocab[c] for c in coded], inputCols=names, outputCols=[f"place_{i}" for i in range(len(coded))],
+            handleInvalid="keep").transform(rows)
+        # The indexer describes every category in the columns' metadata, which no later step needs.
+        for i in range(len(coded)):
+            rows = rows.withMetadata(f"place_{i}", {})
+        return rows.drop(*names)
+
+    def transform(self, df: DataFrame, keep: list | None = None) -> DataFrame:
+        """``keep`` and the vector ``features``: the slots of ``feature_array``, zeros left out."""
+        rows = self.coded(df, keep)
+        kept = rows.columns[:len(rows.columns) - len(self.numeric) - len(self.sizes())]
+        blocks = [f"number_{i}" for i in range(len(self.numeric))]
+        places = [f"place_{i}" for i in range(len(self.sizes()))]
+        if places:
+            flags = [f"__flags_{i}" for i in range(len(places))]
+            for place, size in zip(places, self.sizes()):
                 # The encoder needs the number of places only; it refuses an empty text as a name.
-                rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(self.vocab[c])}})
+                rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": size}})
             rows = OneHotEncoder(inputCols=places, outputCols=flags, dropLast=True,
                                  handleInvalid="keep").fit(rows).transform(rows)
             blocks += flags
         rows = VectorAssembler(inputCols=blocks, outputCol="__features").transform(rows)
         # The new metadata replaces a description of every slot.
         features = F.col("__features").alias("features", metadata={"slots": self.slot_count()})
-        return rows.select(*rows.columns[:len(rows.columns) - 1 - len(numbers) - 3 * len(coded)], features)
+        return rows.select(*kept, features)
+
+    def sizes(self) -> list[int]:
+        """Number of categories of each categorical column that has any."""
+        return [len(self.vocab[c]) for c in self.categorical if self.vocab[c]]
 
     def slot_names(self) -> list[str]:
         return list(self.numeric) + [f"{c}_{v}" for c in self.categorical for v in self.vocab[c]]
@@ -243,45 +251,40 @@ def train_logistic(data: DataFrame, pre: Preprocessor, label: str = "is_delayed"
 
 
 def train_boosted_trees(data: DataFrame, pre: Preprocessor, positive_weight: float,
-                        label: str = "is_delayed", params: dict | None = None):
-    """Log-loss gradient-boosted trees with positives weighted by ``positive_weight``."""
-    p = dict(BOOSTING)
-    n0, n1 = class_counts(data, label)
-    total = n0 + n1 * positive_weight
-    if total > 0:
-        p["minWeightFractionPerNode"] = min(0.49, 4.0 * MIN_CHILD_HESSIAN / total)
-    p.update(params or {})
-    rows = pre.transform(data.withColumn("__w", weight_column(label, 1.0, positive_weight)),
-                         keep=[F.col(label).cast("double").alias("label"), "__w"])
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="__w", **p)
-    return gbt.fit(rows)
+                        label: str = "is_delayed", params: dict | None = None) -> Trees:
+    """Log-loss gradient-boosted trees with positives weighted by ``positive_weight``.
+
+    ``params`` overrides single fields of ``boosting.Settings``.
+    """
+    keep = [F.col(label).cast("double").alias("label"), weight_column(label, 1.0, positive_weight).alias("weight"),
+            F.xxhash64(*data.columns).alias("key")]
+    rows = materialize(pre.coded(data, keep), "boosting_rows")
+    return fit_trees(rows, pre.sizes(), len(pre.numeric), Settings(**(params or {})))
 
 
-def score(model, pre: Preprocessor, df: DataFrame, keep: list[str]) -> DataFrame:
+def score(model: Trees | LogisticRegressionModel, pre: Preprocessor, df: DataFrame, keep: list[str]) -> DataFrame:
     """Rows of ``keep`` columns plus ``probability`` of delay."""
+    if isinstance(model, Trees):
+        return score_trees(pre.coded(df, keep), model, keep)
     out = model.transform(pre.transform(df, keep=keep))
     return out.select(*keep, positive_probability().alias("probability"))
 
 
-def feature_importance(model: GBTClassificationModel, pre: Preprocessor) -> list[tuple[str, float]]:
-    """Importance per encoded feature, normalised to sum 1, descending then by name."""
-    imp = model.featureImportances.toArray()
-    names = pre.slot_names()
-    total = float(sum(imp))
-    pairs = [(n, (float(v) / total) if total > 0 else 0.0) for n, v in zip(names, imp)]
-    return sorted(pairs, key=lambda p: (-p[1], p[0]))
+def feature_importance(model: Trees, pre: Preprocessor) -> list[tuple[str, float]]:
+    """Mean gain per encoded feature, normalised to sum 1, descending then by name."""
+    return sorted(zip(pre.slot_names(), model.importances().tolist()), key=lambda p: (-p[1], p[0]))
 
 
-def save_model(spark, model, pre: Preprocessor, path: str) -> None:
+def save_model(spark, model: Trees | LogisticRegressionModel, pre: Preprocessor, path: str) -> None:
     """Save the fitted model and its preprocessing statistics under ``path``."""
-    model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame([(pre.to_json(), type(model).__name__)], "preprocessor string, kind string") \
+    trees = model.to_json() if isinstance(model, Trees) else None
+    if trees is None:
+        model.write().overwrite().save(os.path.join(path, "model"))
+    spark.createDataFrame([(pre.to_json(), trees)], "preprocessor string, trees string") \
         .coalesce(1).write.mode("overwrite").json(os.path.join(path, "preprocessor"))
 
 
-def load_model(spark, path: str):
-    meta = spark.read.json(os.path.join(path, "preprocessor")).first()
-    pre = Preprocessor.from_json(meta["preprocessor"])
-    kind = meta["kind"]
-    cls = GBTClassificationModel if kind.startswith("GBT") else LogisticRegressionModel
-    return cls.load(os.path.join(path, "model")), pre
+def load_model(spark, path: str) -> tuple[Trees | LogisticRegressionModel, Preprocessor]:
+    meta = spark.read.schema("preprocessor string, trees string").json(os.path.join(path, "preprocessor")).first()
+    model = Trees.from_json(meta["trees"]) if meta["trees"] else LogisticRegressionModel.load(os.path.join(path, "model"))
+    return model, Preprocessor.from_json(meta["preprocessor"])

@@ -37,7 +37,7 @@ MODELS = ["XGBoost", "Logistic Regression"]
 EXPERIMENTS = [(m, fs) for fs in ("With Distance", "Without Distance") for m in MODELS]
 RUN_INPUTS = ["shop_orders", "buyers", "merchants", "geo_readings", "holiday_calendar"]
 # Bump when the meaning of a stored run changes.
-RUN_FORMAT = "1"
+RUN_FORMAT = "2"
 COMPLETE = "_RUN_COMPLETE"
 
 RESULT_COLUMNS = ["model_name", "feature_set", "feature_columns", "decision_threshold", "accuracy",

@@ -15,7 +15,7 @@ from parcelrisk.session import shared_path
 @pytest.fixture(scope="module")
 def run_dir(spark, sf001):
     return training.train_run(spark, sf001, run_dir=shared_path(spark, "test_run", unique=True),
-                              boosting={"maxIter": 5})
+                              boosting={"trees": 5})
 
 
 def test_results_follow_from_counts(spark, run_dir):
