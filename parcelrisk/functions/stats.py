@@ -9,7 +9,9 @@ medians here are exact but distributed:
 2. A second aggregation counts the rows below and above the bracket and the
    occurrences of each value inside it.  Both aggregations are partial before
    any exchange, and repeated values cost one row however often they occur.
-3. The middle values are read off the running counts.  If a bracket should miss
+3. While a bracket holds more distinct values than one task should sort, it is cut into
+   ranges, and only those that hold the middle ranks are kept.
+4. The middle values are read off the running counts.  If a bracket should miss
    them, its group is counted again over its whole range.
 
 Modes are computed from per-(group, value) counts, which Spark pre-aggregates
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .rows import with_row
 
 MEDIAN_ACCURACY = 100_000
 # Bracket half-width in quantile units: five times the sketch's rank error.
@@ -34,12 +37,41 @@ BROADCAST_GROUPS = 500_000
 BELOW, INSIDE, ABOVE, MISSING = -1, 0, 1, 2
 
 
+# Distinct values of a group that one task may sort; more are narrowed down first.
+FEW_VALUES = 1_000_000
+NARROWING = 64
+
+
+def narrow(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table of ``zone, value, n`` with only the values near each group's middle ranks kept apart.
+
+    Each group's values are cut into ``NARROWING`` ranges.  Those without a middle rank are added
+    to the counts of the rows below and above.
+    """
+    shares = F.array(*[F.lit(i / NARROWING) for i in range(1, NARROWING)])
+    inside = F.col("zone") == INSIDE
+    cuts = counts.where(inside).groupBy(*keys).agg(F.percentile_approx("value", shares, 10 * NARROWING).alias("cuts"))
+    part = F.when(inside, F.size(F.filter("cuts", lambda c: c < F.col("value")))).when(F.col("zone") == BELOW, -1).otherwise(NARROWING)
+    ranged = (counts.join(cuts, list(keys), "left") if keys else with_row(counts, cuts)).withColumn("part", part).drop("cuts")
+    upto = Window.partitionBy(*keys).orderBy("part")
+    sums = (ranged.groupBy(*keys, "part").agg(F.sum("n").alias("n"))
+            .select(*keys, "part", F.sum("n").over(upto).alias("reached"), F.sum("n").over(Window.partitionBy(*keys)).alias("total")))
+    middle = sums.groupBy(*keys).agg(F.min(F.when(F.col("reached") > F.expr("(total - 1) div 2"), F.col("part"))).alias("first"),
+                                     F.min(F.when(F.col("reached") > F.expr("total div 2"), F.col("part"))).alias("last"))
+    placed = ranged.join(middle, list(keys)) if keys else with_row(ranged, middle)
+    zone = F.when(F.col("part") < F.col("first"), BELOW).when(F.col("part") > F.col("last"), ABOVE).otherwise(F.col("zone"))
+    return (placed.select(*keys, zone.alias("zone"), F.when(zone == INSIDE, F.col("value")).alias("value"), "n")
+            .groupBy(*keys, "zone", "value").agg(F.sum("n").alias("n")))
+
+
 def median_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the two middle entries of a table of ``zone, value, n``.
 
     ``n`` is how often a value occurs; entries are ordered by zone, then value.  The result has
     ``lower`` and ``upper`` structs of zone and value, equal for an odd total.
     """
+    while (counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > FEW_VALUES:
+        counts = materialize(narrow(counts, keys), "median_counts")
     ordered = Window.partitionBy(*keys).orderBy("zone", "value")
     total = F.sum("n").over(Window.partitionBy(*keys))
     ranked = counts.select(*keys, F.struct("zone", "value").alias("entry"), total.alias("total"),
@@ -106,3 +138,28 @@ def modal_value(df: DataFrame, keys: Sequence[str], column: str | Column, alias:
     best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("__value").alias("value")))
     agg = counts.groupBy(*keys).agg(best.alias("__best")) if keys else counts.agg(best.alias("__best"))
     return agg.select(*keys, F.col("__best.value").alias(alias))
+
+
+RUNNING_RANGES = 64
+
+
+def with_running_sums(counts: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str]) -> DataFrame:
+    """``counts`` plus ``<column>_upto`` for each of ``sums``: its total over rows up to this ``value``.
+
+    ``counts`` holds one row per combination of ``keys`` and ``value``, none of them null.  Each key's
+    values are cut into ranges of about equal numbers of rows; sums run within a range and start from
+    the total of the ranges before, so no task has to sort all values of one key.
+    """
+    keys = list(keys)
+    shares = F.array(*[F.lit(i / RUNNING_RANGES) for i in range(1, RUNNING_RANGES)])
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx(value, shares, 10 * RUNNING_RANGES).alias("__cuts"))
+    ranged = materialize(
+        counts.join(cuts, keys).withColumn("__range", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts"),
+        "running_sums")
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(*keys, "__range").agg(*[F.sum(c).alias(f"__{c}") for c in sums])
+              .withColumns({f"__{c}": F.coalesce(F.sum(f"__{c}").over(earlier), F.lit(0)) for c in sums}))
+    within = Window.partitionBy(*keys, "__range").orderBy(value)
+    return (ranged.join(starts, [*keys, "__range"])
+            .withColumns({f"{c}_upto": F.col(f"__{c}") + F.sum(c).over(within) for c in sums})
+            .select(*counts.columns, *[f"{c}_upto" for c in sums]))

@@ -370,16 +370,17 @@ def attach_nearest_seller(rows: DataFrame, nearest: DataFrame) -> DataFrame:
     return rows.join(n, cond, "left").drop("__nlat", "__nlng")
 
 
-def fill_missing_distance(rows: DataFrame) -> DataFrame:
+def fill_missing_distance(rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Complete distance for rows whose buyer has no point.
 
     ``rows`` carries customer_lat/lng and the nearest-seller columns (null
     where unlocated).  Unlocated rows take the exact median distance over the
     located rows (order rows, repeats counted), state 'UNK' and no seller id.
     With no located seller every distance stays null and every state is 'UNK'.
+    ``history`` names other rows to take the median over.
     """
     located = F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()
-    med = exact_median(rows.where(located & F.col("distance_km").isNotNull()), [], ["distance_km"])
+    med = exact_median((rows if history is None else history).where(located & F.col("distance_km").isNotNull()), [], ["distance_km"])
     med = med.select(F.col("distance_km_median").alias("__fill"))
     out = with_row(rows, med)
     is_loc = located & F.col("distance_km").isNotNull()
@@ -405,10 +406,10 @@ def zip_coverage(buyers: DataFrame, merchants: DataFrame, geo: DataFrame) -> Dat
         cover(merchants, "seller_zip_code_prefix", "sellers"))
 
 
-def reading_offsets(geo: DataFrame) -> DataFrame:
-    """Distance of each reading from its ZIP centroid, exposing misplaced readings."""
+def reading_offsets(geo: DataFrame, zips: DataFrame) -> DataFrame:
+    """Distance of each reading from its ZIP's centroid in ``zips``, exposing misplaced readings."""
     r = _readings(geo)
-    cent = zip_centroids(geo).select(F.col("zip_code_prefix").alias(ZIP),
+    cent = zips.select(F.col("zip_code_prefix").alias(ZIP),
                                      F.col(LAT).alias("__clat"), F.col(LNG).alias("__clng"))
     j = r.join(cent, ZIP, "left")
     return j.select(F.col(ZIP).alias("zip_code_prefix"), LAT, LNG,

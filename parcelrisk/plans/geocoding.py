@@ -125,7 +125,8 @@ SELECT entity, CAST(rows AS BIGINT) AS rows, CAST(matched AS BIGINT) AS matched,
 
 def reading_offsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle offset of every reading from its ZIP centroid."""
-    return geo.reading_offsets(read_table(spark, data_dir, "geo_readings"))
+    return geo.reading_offsets(read_table(spark, data_dir, "geo_readings"),
+                               tables.stored_reading_lookup(spark, data_dir, "zip_centroids"))
 
 
 READING_OFFSETS_SQL = "WITH " + GEO_LOOKUPS_CTES + """

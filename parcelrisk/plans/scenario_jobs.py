@@ -11,17 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import geo, lookups, scenarios, splits
+from ..operators.modeling import FEATURE_SETS
 from ..session import materialize, shared_path
 from ..sources.tables import read_table
 from . import tables
 from .geocoding import strip_sql
 from .tables import with_feature_table
 
-WITH_DISTANCE_FEATURES = [
-    "promised_lead_days", "purchase_hour", "is_holiday", "is_weekend", "day_of_week", "month",
-    "customer_state", "distance_km", "proxy_seller_state", "distance_band", "route_pair",
-    "seller_state_match", "customer_lat", "customer_lng",
-]
+WITH_DISTANCE_FEATURES = FEATURE_SETS["With Distance"]
 
 
 def parse_zip_prefix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +243,7 @@ def fill_default_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _default_sql(f: str, numeric: bool) -> str:
     if numeric:
-        return f"(SELECT CAST(median(CAST({f} AS DOUBLE)) AS VARCHAR) FROM feature_table) AS {f}"
+        return f"(SELECT median(CAST({f} AS DOUBLE)) FROM feature_table) AS {f}"
     return (f"coalesce((SELECT CAST({f} AS VARCHAR) FROM feature_table WHERE {f} IS NOT NULL "
             f"GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), 'UNK') AS {f}")
 

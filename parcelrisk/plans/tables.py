@@ -122,19 +122,36 @@ def located_rows(spark: SparkSession, data_dir: str, lookups: GeoLookups | None
     return rows, cust, sellers
 
 
+def locate_buyers(spark: SparkSession, data_dir: str, lookups: GeoLookups | None = None) -> DataFrame:
+    """Buyers with their point and nearest seller, null where they have none."""
+    _, cust, sellers = located_rows(spark, data_dir, lookups)
+    nearest = geo.nearest_seller(
+        cust.where(F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()),
+        sellers)
+    return geo.attach_nearest_seller(cust, nearest)
+
+
+def stored_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``locate_buyers``, stored once per version of the buyers, merchants and readings."""
+    from ..sources import store
+    from ..sources.tables import table_path
+
+    key = store.fingerprint(spark, [table_path(data_dir, t) for t in ("buyers", "merchants", "geo_readings")])
+    path = shared_path(spark, "located_buyers", f"v{LOOKUP_FORMAT}-{key}")
+    if store.exists(spark, path):
+        return spark.read.parquet(path)
+    return publish(locate_buyers(spark, data_dir), path)
+
+
 def base_table(spark: SparkSession, data_dir: str, lookups: GeoLookups | None = None) -> DataFrame:
     """Delivered orders with buyer columns and point, nearest seller and distance.
 
     The pre-fill rows are materialised: the fill median reads them twice and
     the output once, and nothing upstream is recomputed.
     """
-    _, cust, sellers = located_rows(spark, data_dir, lookups)
-    nearest = geo.nearest_seller(
-        cust.where(F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()),
-        sellers)
     # Buyers get their seller first, so the orders are shuffled once, by customer.
     orders = feat.delivered_orders(read_table(spark, data_dir, "shop_orders"))
-    joined = materialize(feat.with_buyers(orders, geo.attach_nearest_seller(cust, nearest)), "located_orders")
+    joined = materialize(feat.with_buyers(orders, locate_buyers(spark, data_dir, lookups)), "located_orders")
     filled = geo.fill_missing_distance(joined)
     return filled.withColumn("distance_proxy_note", F.lit(NEAREST_SELLER_NOTE)).select(*BASE_COLUMNS)
 

@@ -87,6 +87,9 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("split", T.StringType()),
         T.StructField("score", T.DoubleType()),
         T.StructField("is_delayed", T.IntegerType())]),
+    "order_sellers": T.StructType([
+        T.StructField("order_id", T.StringType()),
+        T.StructField("seller_id", T.StringType())]),
 }
 
 

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import distance_band, route_pair, shipping_lane
 from ..functions.stats import exact_median
 from ..operators import features as feat
-from ..operators import geo
 from ..plans import tables
-from ..session import materialize
+from ..sources import store
 from ..sources.tables import SCHEMAS, read_table, table_path
 from ..functions.rows import with_row
 
@@ -52,15 +51,10 @@ def order_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PE
 
 
 class StaticGeography:
-    """Buyer points and nearest sellers, computed once for the stream's lifetime."""
+    """Buyer points and nearest sellers, stored once per version of their tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        lk = tables.stored_geo_lookups(spark, data_dir)
-        cust = geo.locate_customers(read_table(spark, data_dir, "buyers"), lk.zips, lk.states)
-        sellers = geo.locate_sellers(read_table(spark, data_dir, "merchants"), lk.zips, lk.states)
-        near = geo.nearest_seller(
-            cust.where(F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()), sellers)
-        self.customers = materialize(geo.attach_nearest_seller(cust, near), "stream_customers")
+        self.customers = tables.stored_buyers(spark, data_dir)
         self.calendar = read_table(spark, data_dir, "holiday_calendar")
 
     def enrich(self, orders: DataFrame) -> DataFrame:
@@ -121,6 +115,15 @@ def read_feature_stream(spark: SparkSession, out: str) -> DataFrame:
         route_pair("customer_state", "proxy_seller_state").alias("route_pair"))
 
 
+def publish_feature_stream(spark: SparkSession, out: str, folder: str) -> DataFrame:
+    """The current feature table, stored under ``folder`` once per micro-batch that it ends with."""
+    last = max((int(name.split("=")[1]) for name in store.list_names(spark, out) if name.startswith("batch=")), default=-1)
+    path = os.path.join(folder, f"through-{last}")
+    if store.exists(spark, path):
+        return spark.read.parquet(path)
+    return tables.publish(read_feature_stream(spark, out), path)
+
+
 def stream_feature_table_job(spark: SparkSession, data_dir: str, out: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """Stream the orders table through the feature build and return the result.
@@ -132,7 +135,7 @@ def stream_feature_table_job(spark: SparkSession, data_dir: str, out: str | None
     out = out or os.path.join(root, "rows")
     checkpoint = checkpoint or os.path.join(root, "checkpoint")
     run_feature_stream(spark, data_dir, table_path(data_dir, "shop_orders"), out, checkpoint)
-    return read_feature_stream(spark, out)
+    return publish_feature_stream(spark, out, os.path.join(os.path.dirname(out), "feature_table"))
 
 
 # ---------------------------------------------------------------------------

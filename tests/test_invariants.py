@@ -214,18 +214,14 @@ def test_approximate_distinct_zips_exact_when_small(spark, sf001):
             assert got[s] == n
 
 
-def test_default_features_close_to_reference(spark, sf001):
-    from oracle import duck_connection
-
-    got = scenario_jobs.fill_default_features_job(spark, sf001).first()
-    con = duck_connection(sf001)
-    want = con.sql(scenario_jobs.FILL_DEFAULT_FEATURES_SQL).fetchall()[0]
-    for name, w in zip(["scenario_id"] + list(scenario_jobs.scenarios.FORM_ABSENT_FEATURES), want):
-        g = got[name]
-        try:
-            assert float(g) == pytest.approx(float(w), rel=1e-9, abs=1e-9)
-        except ValueError:
-            assert g == w
+def test_defaults_are_typed_and_null_or_unk_without_history(spark):
+    history = spark.createDataFrame([(None, 2.0, None, "7"), (None, 4.0, None, "x"), (None, None, None, "x")],
+                                    "is_weekend int, distance_km double, route_pair string, distance_band string")
+    form = spark.createDataFrame([(1,), (2,)], "scenario_id long")
+    wanted = ["is_weekend", "distance_km", "route_pair", "distance_band", "customer_lat", "month"]
+    got = scenario_jobs.scenarios.fill_default_features(form, history, wanted)
+    assert sorted(map(tuple, got.collect())) == [(i, None, 3.0, "UNK", "7.0", 0.0, "0") for i in (1, 2)]
+    assert [t for _, t in got.dtypes] == ["bigint", "double", "double", "string", "string", "double", "string"]
 
 
 def test_stored_reading_lookups_equal_fresh_ones_and_are_reused(spark, odd_dir):

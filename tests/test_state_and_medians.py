@@ -6,6 +6,7 @@ import statistics
 
 import pytest
 
+from parcelrisk.functions import stats
 from parcelrisk.functions.columns import days_between
 from parcelrisk.functions.stats import exact_median, median_of_counts
 from parcelrisk.operators import features as feat
@@ -25,6 +26,22 @@ def test_median_of_counts_beyond_32_bits(spark):
     assert (row["lower"]["value"], row["upper"]["value"]) == (2.0, 2.0)
 
 
+def test_counts_are_narrowed_in_rounds(spark, monkeypatch):
+    """60,000 distinct values may only be sorted ten at a time: three rounds of counting come first."""
+    real, rounds = stats.narrow, []
+    monkeypatch.setattr(stats, "FEW_VALUES", 10)
+    monkeypatch.setattr(stats, "narrow", lambda counts, keys: rounds.append(1) or real(counts, keys))
+    rows = spark.range(60_000).selectExpr("id % 2 AS k", "IF(id = 1, -1, 0) AS zone", "IF(id = 1, NULL, id * 0.5D) AS value", "1 + id % 3 AS n")
+    got = {r.k: (r.lower.value, r.upper.value) for r in median_of_counts(rows, ["k"]).collect()}
+    for k in (0, 1):
+        values = [i * 0.5 for i in range(k, 60_000, 2) for _ in range(1 + i % 3)]
+        assert got[k] == (values[(len(values) - 1) // 2], values[len(values) // 2])
+    assert len(rounds) >= 3
+    whole = median_of_counts(rows.select("zone", "value", "n"), []).first()
+    values = sorted(i * 0.5 for i in range(60_000) for _ in range(1 + i % 3))
+    assert (whole.lower.value, whole.upper.value) == (values[(len(values) - 1) // 2], values[len(values) // 2])
+
+
 def test_medians_with_a_third_of_the_rows_in_one_group(spark):
     df = spark.range(30_000).selectExpr("IF(id % 3 = 0, 'hot', CAST(id % 40 AS STRING)) AS k", "id * 0.5D AS v")
     got = {r.k: r.v_median for r in exact_median(df, ["k"], ["v"]).collect()}
@@ -82,8 +99,8 @@ def test_overlapping_merges_lose_nothing(spark, tmp_path, monkeypatch):
     first, second = (spark.createDataFrame([order(i, "shipped")], ORDER_SCHEMA) for i in "ab")
     real, calls = snapshot._current, []
 
-    def current(spark, root, besides=()):
-        found = real(spark, root, besides)
+    def current(spark, root):
+        found = real(spark, root)
         calls.append(1)
         if len(calls) == 1:
             snapshot.merge_orders(spark, root, second)
@@ -94,6 +111,20 @@ def test_overlapping_merges_lose_nothing(spark, tmp_path, monkeypatch):
     assert {r.order_id for r in snapshot.read_snapshot(spark, str(tmp_path)).collect()} == {"a", "b"}
 
 
+def test_merging_one_order_writes_its_bucket_only(spark, tmp_path):
+    root = str(tmp_path)
+    many = spark.createDataFrame([order(f"o{i}", "shipped") for i in range(500)], ORDER_SCHEMA)
+    assert len(snapshot.merge_orders(spark, root, many)) == snapshot.BUCKETS
+    before = snapshot._current(spark, root)[1]
+    late = spark.createDataFrame([order("o7", "delivered", dt.datetime(2018, 1, 5)), order("o8", "shipped")], ORDER_SCHEMA)
+    (bucket,) = snapshot.merge_orders(spark, root, late)
+    after = snapshot._current(spark, root)[1]
+    assert {b for b in after if after[b] != before[b]} == {str(bucket)}
+    assert snapshot.merge_orders(spark, root, many) == []
+    got = {r.order_id: (r.order_status, r.versions) for r in snapshot.read_snapshot(spark, root).collect()}
+    assert len(got) == 500 and got["o7"] == ("delivered", 2) and got["o8"] == ("shipped", 1)
+
+
 def test_snapshot_job_called_twice_merges_into_one_store(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert sorted(snapshot.upsert_order_snapshot_job(spark, folder).collect(), key=str) == \
