@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import exact_median, modal_value
@@ -50,13 +50,6 @@ def split_feature_types(columns: list[str]) -> tuple[list[str], list[str]]:
 LOGISTIC_MAX_ITER = 2000
 
 
-def _slot_flag(pos: Column):
-    """Element function for ``transform``: 1.0 at slot ``pos``, else 0.0 (null pos: none)."""
-    def flag(i):
-        return F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0))
-    return flag
-
-
 @dataclass
 class Preprocessor:
     """Fitted statistics: medians, modes, scaling and category vocabularies."""
@@ -88,28 +81,6 @@ class Preprocessor:
     def slot_count(self) -> int:
         return len(self.numeric) + sum(len(v) for v in self.vocab.values())
 
-    def offsets(self) -> dict:
-        off, out = len(self.numeric), {}
-        for c in self.categorical:
-            out[c] = {v: off + i for i, v in enumerate(self.vocab[c])}
-            off += len(self.vocab[c])
-        return out
-
-    def feature_array(self, scaled: bool | None = None) -> Column:
-        """Numeric block, then one 0/1 slot per (column, seen category)."""
-        nums = self.numeric_columns(scaled)
-        pieces = [F.array(*nums) if nums else F.array().cast("array<double>")]
-        for c, mapping in self.offsets().items():
-            value = F.coalesce(F.col(c), F.lit(self.modes.get(c)).cast("string"))
-            size = len(mapping)
-            if size == 0:
-                continue
-            base = min(mapping.values())
-            lookup = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v - base))])
-            pos = F.when(value.isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, value))
-            pieces.append(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), _slot_flag(pos)))
-        return F.concat(*pieces) if len(pieces) > 1 else pieces[0]
-
     def coded(self, df: DataFrame, keep: list | None = None) -> DataFrame:
         """``keep``, then ``number_i`` for each numeric column and ``place_i`` for each categorical one.
 
@@ -134,7 +105,7 @@ class Preprocessor:
         return rows.drop(*names)
 
     def transform(self, df: DataFrame, keep: list | None = None) -> DataFrame:
-        """``keep`` and the vector ``features``: the slots of ``feature_array``, zeros left out."""
+        """``keep`` and the sparse vector ``features``: the slots of ``assemble_features``, zeros left out."""
         rows = self.coded(df, keep)
         kept = rows.columns[:len(rows.columns) - len(self.numeric) - len(self.sizes())]
         blocks = [f"number_{i}" for i in range(len(self.numeric))]
@@ -159,13 +130,6 @@ class Preprocessor:
     def slot_names(self) -> list[str]:
         return list(self.numeric) + [f"{c}_{v}" for c in self.categorical for v in self.vocab[c]]
 
-    def vocabulary_rows(self) -> list[tuple]:
-        out = []
-        for c, mapping in self.offsets().items():
-            for v, off in mapping.items():
-                out.append((c, v, f"{c}_{v}", off))
-        return out
-
     # ----- persistence ---------------------------------------------------
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -175,9 +139,55 @@ class Preprocessor:
         return cls(**json.loads(text))
 
 
+def _categories(train: DataFrame, pre: Preprocessor) -> DataFrame:
+    """``position, column, category``: each category of each categorical column, after imputation."""
+    pairs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"), F.col(c).alias("category"))
+             for i, c in enumerate(pre.categorical)]
+    return (train.select(*pre.categorical_columns()).select(F.explode(F.array(*pairs)).alias("s")).select("s.*")
+            .where(F.col("category").isNotNull()).distinct())
+
+
+def category_table(train: DataFrame, pre: Preprocessor) -> DataFrame:
+    """``column, category, name, offset``: the encoded slot of every category seen in ``train``, stored.
+
+    Slots follow the numeric ones, column by column, categories in code-point order.
+    """
+    seen = materialize(_categories(train, pre), "categories")
+    before = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    starts = seen.groupBy("position").count().select(
+        "position", (F.coalesce(F.sum("count").over(before), F.lit(0)) + len(pre.numeric)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("position").orderBy("category")) - 1
+    return materialize(seen.withColumn("place", place).join(starts, "position").select(
+        "column", "category", F.concat_ws("_", "column", "category").alias("name"),
+        (F.col("start") + F.col("place")).cast("int").alias("offset")), "category_table")
+
+
+def assemble_features(df: DataFrame, pre: Preprocessor, categories: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and the array ``features``: imputed numbers, then a 0/1 slot per entry of ``categories``.
+
+    Each categorical column looks its slot up by a join, so the plan is the same for any number of
+    categories.  Unseen categories set no slot.
+    """
+    numbers = [F.col(f"number_{i}") for i in range(len(pre.numeric))]
+    rows = df.select(*keep, *[x.alias(f"number_{i}") for i, x in enumerate(pre.numeric_columns())],
+                     *[x.alias(f"text_{i}") for i, x in enumerate(pre.categorical_columns())])
+    slots = []
+    for i, c in enumerate(pre.categorical):
+        own = categories.where(F.col("column") == c).select(F.col("category").alias(f"text_{i}"), F.col("offset").alias(f"slot_{i}"))
+        rows = rows.join(own, f"text_{i}", "left")
+        slots.append(F.col(f"slot_{i}"))
+    first, size = len(numbers), categories.count()
+    parts = [F.array(*numbers) if numbers else F.array().cast("array<double>")]
+    if size:
+        taken = F.array_compact(F.array(*slots))
+        parts.append(F.transform(F.sequence(F.lit(first), F.lit(first + size - 1)),
+                                 lambda slot: F.array_contains(taken, slot).cast("double")))
+    return rows.select(*keep, F.concat(*parts).alias("features"))
+
+
 def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: list[str],
-                     scale: bool) -> Preprocessor:
-    """Learn medians, modes, optional scaling and vocabularies on ``train``."""
+                     scale: bool, vocabulary: bool = True) -> Preprocessor:
+    """Learn medians, modes, optional scaling and (unless told not to) vocabularies on ``train``."""
     pre = Preprocessor(numeric=list(numeric), categorical=list(categorical), scale=scale)
     if numeric:
         cast = train.select(*[F.col(c).cast("double").alias(c) for c in numeric])
@@ -194,13 +204,9 @@ def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: list[str
             mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
             pre.means[c] = mean if mean is not None else 0.0
             pre.scales[c] = sd if sd else 1.0
-    if categorical:
-        imputed = train.select(*pre.categorical_columns())
-        stacked = imputed.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(c).alias("category")) for c in categorical
-        ])).alias("s")).select("s.*").where(F.col("category").isNotNull()).distinct()
+    if categorical and vocabulary:
         vocab = {c: [] for c in categorical}
-        for r in stacked.collect():
+        for r in _categories(train, pre).collect():
             vocab[r["column"]].append(r["category"])
         # Code-point order, as Spark and Parquet compare strings.
         pre.vocab = {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in vocab.items()}

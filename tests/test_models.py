@@ -96,7 +96,7 @@ def test_unseen_category_sets_no_slot(spark):
     train = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "month string, promised_lead_days double")
     pre = md.fit_preprocessor(train, ["promised_lead_days"], ["month"], scale=False)
     other = spark.createDataFrame([("z", 3.0)], "month string, promised_lead_days double")
-    arr = other.select(pre.feature_array().alias("f")).first().f
+    arr = md.assemble_features(other, pre, md.category_table(train, pre), []).first().features
     assert arr == [3.0, 0.0, 0.0]
     assert list(pre.transform(other).first().features.toArray()) == arr
 
@@ -108,10 +108,11 @@ def test_vectors_equal_arrays_and_take_many_categories(spark):
     rows = train.where("distance_km = 7 OR distance_km IS NULL AND route_pair = 'k9'").withColumn("features", F.lit(1))
     got = pre.transform(rows, keep=["distance_km", "route_pair"]).collect()
     assert pre.slot_count() == 100_052
+    slots = {name: i for i, name in enumerate(pre.vocab["route_pair"], 2)}
     for r in got:
         assert r.features.size == 100_052 and r.features[1] == 0.0
         assert r.features[0] == (7.0 if r.distance_km == 7 else pre.medians["distance_km"])
-        assert list(r.features.indices[1:]) == [pre.offsets()["route_pair"][r.route_pair]]
+        assert list(r.features.indices[1:]) == [slots[r.route_pair]]
 
 
 def test_assembled_vectors_have_one_flag_per_column(spark, sf001):
@@ -119,7 +120,14 @@ def test_assembled_vectors_have_one_flag_per_column(spark, sf001):
 
     _ft, train, test = modeling_jobs.chronological_parts(spark, sf001)
     pre = modeling_jobs._fit(train, scale=False)
-    rows = test.select(pre.feature_array(scaled=False).alias("f")).collect()
+    job = modeling_jobs.assemble_features_job(spark, sf001)
+    rows = job.withColumnRenamed("features", "f").collect()
+    assert len(rows) == test.count()
+    categories = md.category_table(train, pre)
+    assert [r.name for r in categories.orderBy("offset").collect()] == pre.slot_names()[8:]
+    # The plan names columns, not categories.
+    plan = job._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 20_000 and pre.vocab["route_pair"][0] not in plan
     sizes = [len(pre.vocab[c]) for c in pre.categorical]
     for r in rows:
         assert len(r.f) == 8 + sum(sizes)
