@@ -230,10 +230,43 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new[2:] == texts[2:]
 
 
+def test_values_written_in_several_ways_stay_linked(spark):
+    """Made-up numbers; the digits of one value get the same new digits in every notation."""
+    ways = {"card": ["4041894974608795", "4041 8949 7460 8795", "4041-8949-7460-8795"],
+            "phone": ["+1 (217) 555-7713", "+12175557713", "217-555-7713", "(217) 555-7713"],
+            "mail": ["Anna.Lee@example.com", "anna.lee@example.com", "ANNA.LEE@example.com"]}
+    texts = [f"see {v} now" for values in ways.values() for v in values] + ["version 1.2.3.4 and firmware: 10.0.0.1"]
+    frame = pseudonyms.pseudonymize(documents(spark, texts), "test key")
+    new = [r.text for r in frame.orderBy("doc_id").collect()]
+    assert new.pop() == texts[-1]
+    at = 0
+    for kind, values in ways.items():
+        found = new[at:at + len(values)]
+        at += len(values)
+        bare = {re.sub(r"[^0-9a-z@]", "", t[4:-4].replace("+1", "").lower()) for t in found}
+        assert len(bare) == 1 and all(re.sub(r"\w", "x", a) == re.sub(r"\w", "x", f"see {b} now") for a, b in zip(found, values))
+        assert not set(found) & set(texts), kind
+    assert "test key" not in frame._jdf.queryExecution().toString()
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymize(frame, "")
+
+
+def test_social_security_numbers_stay_possible_and_distinct(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(4_000).select(F.format_string("%03d-%02d-%04d", 1 + F.col("id") * 7 % 899, 1 + F.col("id") % 99,
+                                                   1 + F.col("id") * 13 % 9999).alias("text"))
+    old = [r.text for r in df.collect()]
+    new = [r.text for r in pseudonyms.pseudonymize(df, "test key").collect()]
+    valid = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
+    assert all(valid.fullmatch(n) for n, o in zip(new, old) if valid.fullmatch(o))
+    assert len(set(new)) == len(set(old))
+
+
 def test_permutation_of_numbers_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
-    df = spark.range(77).select(pseudonyms.permuted_number(F.col("id"), 7, 11, "k", "n").alias("v"))
+    df = spark.range(77).select(pseudonyms.permuted_number(F.col("id"), 7, 11, F.lit("k"), "n").alias("v"))
     assert sorted(r.v for r in df.collect()) == list(range(77))
 
 
