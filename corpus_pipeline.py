@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parcelrisk.llm.decontamination import contaminated
 from parcelrisk.llm.near_duplicates import near_duplicates
 from parcelrisk.llm.packing import pack_documents
-from parcelrisk.llm.pseudonyms import pseudonymize
+from parcelrisk.llm.pseudonyms import pseudonymize, secret_key
 from parcelrisk.llm.quality_rules import judge_quality
 from parcelrisk.session import materialize
 
@@ -43,7 +43,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data and lengths to match."""
-    safe = pseudonymize(docs, os.environ.get("PSEUDONYM_KEY", "parcelrisk"))
+    safe = pseudonymize(docs, secret_key())
     if "n_chars" in docs.columns:
         safe = safe.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.length("text").cast("long")))
     return safe.select(docs.columns)
