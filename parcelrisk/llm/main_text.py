@@ -27,14 +27,19 @@ TEMPLATE_SHARE = 0.8
 BROADCAST_TOKENS = 4_000_000
 HOST_PARTS = 64
 
+# A tag ends at the next "<" at the latest, quoted values apart, so broken markup is passed over once.
+_ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg(?![^<>]*/>))(?=[\s/>])" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)(" + _ATTRIBUTES + r")>"
+    r"|</?[a-zA-Z][^<>]*+>?"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 NAME = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.IGNORECASE)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"\shidden(?:\s|=|/|$)", re.IGNORECASE)
+UNSEEN = re.compile(r"\sstyle\s*=\s*(?:\"[^\"]*|'[^']*)display\s*:\s*none", re.IGNORECASE)
 
 # Elements that never hold article text, and those that only do inside an article.
 APART = frozenset("nav aside form footer head title button select dialog menu object canvas audio video".split())
@@ -47,6 +52,8 @@ BOILERPLATE = frozenset("""ad ads advert advertisement advertising adverts banne
     commentlist complementary consent contentinfo cookie cookies disqus footer form gdpr masthead menu modal nav navbar
     navigation newsletter notice notices pagination pager popup promo promotion related respond search share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
+# Names of articles that point to other pages; they count only on pages without another article.
+TEASER = frozenset("card excerpt preview promo promoted recommended related summary teaser".split())
 ARTICLE = frozenset(["articlebody", "article-body", "post-content", "entry-content", "article-content"])
 _WORDS = re.compile(r"[a-z]+")
 
@@ -68,19 +75,29 @@ def names_boilerplate(name: str) -> bool:
     return bool(words) and BOILERPLATE.issuperset(words)
 
 
-def kind_of(tag: str, attributes: str, inside_article: bool, inside: bool) -> str:
-    """``apart`` for boilerplate, ``article``, ``main`` or plain ``region``.
+def is_hidden(attributes: str) -> bool:
+    """Whether the element has the attribute ``hidden`` or a style that hides it; class names do not count."""
+    return bool("hidden" in attributes.lower() and HIDDEN.search(QUOTED.sub("", attributes)) or UNSEEN.search(attributes))
 
-    ``inside`` tells whether the element lies in an article or in boilerplate.
+
+def kind_of(tag: str, attributes: str, inside_article: bool, inside: bool, forms: bool = False) -> str:
+    """``apart`` for boilerplate, ``article``, ``teaser``, ``main`` or plain ``region``.
+
+    ``inside`` tells whether the element lies in an article or in boilerplate, ``forms`` whether
+    forms may hold the article.
     """
+    if tag == "form" and forms:
+        return "region"
     if tag in APART or tag in OUTER and not inside_article:
         return "apart"
     names = " ".join(a or b or c for a, b, c in NAME.findall(attributes)).lower() if attributes else ""
     # An article or main element is judged by its names only inside another region, as comments are.
     named = tag not in ("article", "main") or inside
     if tag not in ("body", "html") and (named and any(map(names_boilerplate, names.split()))
-                                        or attributes and HIDDEN.search(attributes)):
+                                        or attributes and is_hidden(attributes)):
         return "apart"
+    if tag == "article" and not inside and not TEASER.isdisjoint(names.split()):
+        return "teaser"
     if tag == "article" or not ARTICLE.isdisjoint(names.split()):
         return "article"
     return "main" if tag == "main" or "main" in names.split() else "region"
@@ -103,15 +120,18 @@ def page_tokens(html: str) -> Counter:
     return found
 
 
-def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
+def main_text(html: str | None, template: frozenset | set = frozenset(), forms: bool = False) -> str:
     """Article text of a page; ``template`` holds the tokens of the texts its host repeats.
 
     White space inside a block becomes one space and blocks are joined by one space.  If the page
-    marks no article, its main part counts, else its whole body.
+    marks no article, its main part counts, else its whole body.  A page that has all of its text in
+    a form is read again with its ``forms``.  The time grows with the page's length, however broken.
     """
     open_regions = [Region("", "region")]
     articles: list[str] = []
+    teasers: list[str] = []
     mains: list[str] = []
+    open_tags: Counter = Counter()
     apart = within = 0
     run: list[str] = []
 
@@ -136,20 +156,27 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
         nonlocal apart, within
         end_block()
         region = open_regions.pop()
+        open_tags[region.tag] -= 1
         if region.kind == "apart":
             apart -= 1
             return
-        if region.kind == "article":
+        if region.kind in ("article", "teaser"):
             within -= 1
         plain = region.kind == "region" and region.tag in ("div", "section", "ul", "ol", "table", "dl")
         if plain and region.size and region.template >= TEMPLATE_SHARE * region.size:
             return
         if region.kind == "article" and not within:
             articles.extend(region.texts)
+        elif region.kind == "teaser":
+            teasers.extend(region.texts)
         elif region.kind == "main":
             mains.extend(region.texts)
         outer = open_regions[-1]
-        outer.texts.extend(region.texts)
+        if outer.texts:
+            outer.texts.extend(region.texts)
+        else:
+            # Taken over whole, so that texts deep inside cost nothing per level.
+            outer.texts = region.texts
         outer.size += region.size
         outer.template += region.template
 
@@ -165,14 +192,14 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
         if tag in VOID:
             run.append(" ")
         elif match[2]:
-            if any(r.tag == tag for r in reversed(open_regions)):
+            if open_tags[tag]:
                 while open_regions[-1].tag != tag:
                     close()
                 close()
         elif tag in INLINE and not match[4]:
             continue
         else:
-            kind = kind_of(tag, match[4], within > 0, within + apart > 0)
+            kind = kind_of(tag, match[4], within > 0, within + apart > 0, forms)
             if tag in INLINE and kind != "apart":
                 continue
             if apart and tag in ("article", "main") and kind != "apart":
@@ -185,12 +212,14 @@ def main_text(html: str | None, template: frozenset | set = frozenset()) -> str:
             if match[4].endswith("/"):
                 continue
             open_regions.append(Region(tag, kind))
+            open_tags[tag] += 1
             apart += kind == "apart"
-            within += kind == "article"
+            within += kind in ("article", "teaser")
     while len(open_regions) > 1:
         close()
     end_block()
-    return " ".join(articles or mains or open_regions[0].texts)
+    found = " ".join(articles or mains or teasers or open_regions[0].texts)
+    return found if found or forms or "<form" not in (html or "").lower() else main_text(html, template, forms=True)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

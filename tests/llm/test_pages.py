@@ -1,6 +1,7 @@
 """Page operators on made-up pages."""
 
 import hashlib
+import time
 
 import pytest
 
@@ -29,6 +30,29 @@ def test_a_part_of_a_name_does_not_make_boilerplate(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article>One <svg-icon name=x></svg-icon>two <svg/> three<template-card> four</template-card></article>", "One two three four"),
+    ("<article>One<svg><text>no</text></svg><template>no</template> two</article>", "One two"),
+    ('<article class="post hidden md:block"><p>Text</p></article>', "Text"),
+    ('<article><p>Text</p><p hidden>no</p><p class="a" style="color:red; display: none">no</p></article>', "Text"),
+    ("<body><form action=x><div><h1>Head</h1><p>Text</p></div><footer>End</footer></form></body>", "Head Text"),
+    ('<article><p>Text</p></article><article class="teaser"><p>Read on</p></article>', "Text"),
+    ('<div class="x" <p>Text</p> <b broken', "Text"),
+])
+def test_common_pages_keep_their_text(html, text):
+    assert main_text(html) == text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "</i>", "<div>", '<a "', "<a '\"", "<script ", "</div>", "<!--", "<svg "])
+def test_broken_markup_takes_time_in_proportion(broken):
+    """A megabyte each; the tokens of a template are gathered from the same pages."""
+    html = "<p>Text</p>" + broken * (1_000_000 // len(broken))
+    started = time.process_time()
+    assert main_text(html).startswith("Text")
+    extraction.page_tokens(html)
+    assert time.process_time() - started < 8
+
+
 @pytest.mark.parametrize("broadcast_tokens", [1_000, 0])
 def test_text_that_a_host_repeats_is_template(spark, monkeypatch, broadcast_tokens):
     monkeypatch.setattr(extraction, "BROADCAST_TOKENS", broadcast_tokens)
