@@ -69,11 +69,16 @@ def distance_band(km) -> Column:
     return expr.otherwise(F.lit(OPEN_BAND))
 
 
-def days_between(start, end) -> Column:
-    """Exact difference end - start in fractional days (microsecond precision)."""
+def micros_between(start, end) -> Column:
+    """Exact difference end - start in whole microseconds."""
     # Subtracting zone-free times gives an interval that no time zone enters.
     seconds = (col_(end) - col_(start)).cast("interval second").cast("decimal(24,6)")
-    return (seconds * 1_000_000).cast("bigint").cast("double") / F.lit(MICROS_PER_DAY)
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def days_between(start, end) -> Column:
+    """Exact difference end - start in fractional days (microsecond precision)."""
+    return micros_between(start, end).cast("double") / F.lit(MICROS_PER_DAY)
 
 
 def weekday_name(ts) -> Column:

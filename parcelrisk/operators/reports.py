@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import BAND_LABELS, MONTHS, WEEKDAYS, shipping_lane
+from ..functions.columns import BAND_LABELS, MONTHS, WEEKDAYS, days_between, shipping_lane
 from ..functions.stats import exact_median
 from ..functions.rows import with_row
 
@@ -178,6 +178,27 @@ def lane_risk(df: DataFrame, k: int = TOP_LANES) -> DataFrame:
                  F.count("order_id").alias("orders")))
 
 
+def lane_lateness_and_volume(df: DataFrame, k: int = TOP_LANES) -> DataFrame:
+    """The lane matrix of mean signed lateness, then that of order counts, told apart by ``metric``."""
+    parts = [lane_risk_matrix(df, metric, k).select(F.lit(metric).alias("metric"), "*") for metric in ("avg_late_days", "orders")]
+    return parts[0].unionByName(parts[1])
+
+
+def delay_stages(df: DataFrame) -> DataFrame:
+    """Mean days that late and punctual orders of each lane spend in approval, handover and transport.
+
+    Rows without an approval or carrier time are left out; times out of order count as they are, so
+    the three stages add up to the whole transit time.
+    """
+    approved, handed = "order_approved_at", "order_delivered_carrier_date"
+    return (with_lane(df).dropna(subset=[approved, handed]).groupBy("shipping_lane", "is_delayed").agg(
+        F.count("*").alias("orders"),
+        F.avg(days_between("order_purchase_timestamp", approved)).alias("approval_days"),
+        F.avg(days_between(approved, handed)).alias("handover_days"),
+        F.avg(days_between(handed, "order_delivered_customer_date")).alias("transport_days"),
+        F.avg("delay_days").alias("avg_delay_days")))
+
+
 def lane_risk_matrix(df: DataFrame, metric: str = "delayed_rate", k: int = TOP_LANES) -> DataFrame:
     """Top lanes by six fixed band columns of one lane-risk metric; empty cells null."""
     risk = lane_risk(df, k)

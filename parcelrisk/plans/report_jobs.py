@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.columns import WEEKDAYS
+from ..functions.columns import BAND_LABELS, WEEKDAYS
 from ..operators import reports
 from ..session import shared_path
 from ..sources.tables import read_table
 from . import tables
-from .tables import with_feature_table
+from .tables import days_sql, with_feature_table
 
 # The dashboard slice these jobs report on.
 SLICE_MONTHS = ["Feb", "Mar", "Nov"]
@@ -204,6 +204,35 @@ GROUP BY t.rank, t.shipping_lane""", extra_ctes=_LANE_COUNTS.format(src="feature
     + ", risk AS (" + _LANE_RISK_SELECT + ")")
 
 
+def lane_lateness_and_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.lane_lateness_and_volume(_ft(spark, data_dir))
+
+
+def _matrix_sql(metric: str) -> str:
+    cells = ", ".join(f"max(CASE WHEN r.distance_band = '{b}' THEN CAST(r.{metric} AS DOUBLE) END) AS {c}"
+                      for b, c in zip(BAND_LABELS, reports.BAND_COLUMNS))
+    return (f"SELECT '{metric}' AS metric, t.rank AS lane_rank, t.shipping_lane, {cells} "
+            "FROM top t LEFT JOIN risk r ON r.shipping_lane = t.shipping_lane GROUP BY t.rank, t.shipping_lane")
+
+
+LANE_LATENESS_AND_VOLUME_SQL = with_feature_table(
+    _matrix_sql("avg_late_days") + " UNION ALL " + _matrix_sql("orders"),
+    extra_ctes=_LANE_COUNTS.format(src="feature_table") + ", risk AS (" + _LANE_RISK_SELECT + ")")
+
+
+def delay_stages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_stages(_ft(spark, data_dir))
+
+
+DELAY_STAGES_SQL = with_feature_table(f"""
+SELECT proxy_seller_state || ' -> ' || customer_state AS shipping_lane, is_delayed, count(*) AS orders,
+       avg({days_sql("order_purchase_timestamp", "order_approved_at")}) AS approval_days,
+       avg({days_sql("order_approved_at", "order_delivered_carrier_date")}) AS handover_days,
+       avg({days_sql("order_delivered_carrier_date", "order_delivered_customer_date")}) AS transport_days,
+       avg(delay_days) AS avg_delay_days
+FROM feature_table WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL GROUP BY 1, 2""")
+
+
 def filter_domains_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.filter_domains(_ft(spark, data_dir))
 
