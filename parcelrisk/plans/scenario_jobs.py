@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import geo, lookups, scenarios, splits
+from ..operators import lookups, scenarios, splits
 from ..operators.modeling import FEATURE_SETS
 from ..session import materialize, shared_path
 from ..sources.tables import read_table
