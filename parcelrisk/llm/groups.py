@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from parcelrisk.session import materialize
 
 BROADCAST_ROWS = 1_000_000
+# Members of a large group that all its blocks are compared with.
+HUBS = 8
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -22,29 +24,63 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def bounded_cells(rows: DataFrame, key: str, weight, limit: int, member: str) -> DataFrame:
-    """Rows dealt to cells so that any two rows of one ``key`` meet in some cell.
+def links_within(rows: DataFrame, key: str, weight, limit: int, member: str, find) -> DataFrame:
+    """The links ``(a, b)`` that ``find`` makes so that linked rows of one ``key`` are connected.
 
-    A key whose weights sum to at most ``limit`` is one cell.  A heavier key is split into blocks
-    of about ``limit``, and each pair of its blocks is a cell, so no task ever holds more than two
-    blocks.  The result is grouped and sorted by the added columns ``key, cell``.
+    ``find`` takes Arrow batches grouped and sorted by ``key, cell`` and joins each member of a
+    cell's components to the component's first row.  A key whose weights sum to at most ``limit`` is
+    one cell.  A heavier key is dealt to blocks of about ``limit``, with a few of its members, the
+    hubs, in every block.  Rows that this connects to the hub with most links need no comparison with
+    each other any more; only the rest still meets every block.  So a large group of alike rows is
+    copied about twice, not once per block, and no cell holds more than two blocks and the hubs.
     """
     heavy = materialize(
-        rows.groupBy(key).agg(F.sum(weight).alias("total")).where(F.col("total") > limit)
-        .select(key, F.ceil(F.col("total") / limit).cast("int").alias("blocks")), "heavy-groups")
-    if not heavy.isEmpty():
-        block = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
-        pairs = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("block"))
-        cells = F.transform(pairs, lambda j: F.least("block", j).cast("long") * F.col("blocks")
-                            + F.greatest("block", j))
-        rows = (rows.join(small_side(heavy), key, "left")
-                .withColumn("block", block)
-                .withColumn("cell", F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long")))
-                                              .otherwise(cells)))
-                .drop("block", "blocks"))
-    else:
-        rows = rows.withColumn("cell", F.lit(0).cast("long"))
-    return rows.repartition(key, "cell").sortWithinPartitions(key, "cell")
+        rows.groupBy(key).agg(F.sum(weight).alias("total")).where(F.col("total") > limit), "heavy-groups")
+    single = F.lit(0).cast("long")
+
+    def found(dealt: DataFrame, *order) -> DataFrame:
+        return dealt.repartition(key, "cell").sortWithinPartitions(key, "cell", *order).mapInArrow(find, "a long, b long")
+
+    if heavy.isEmpty():
+        return found(rows.withColumn("cell", single))
+
+    def blocks(total: str):
+        return F.greatest(F.ceil(F.col(total) / limit), F.lit(1)).cast("long")
+
+    def dealt_to(count, seed: int):
+        return F.pmod(F.xxhash64(member, F.lit(seed)), count)
+
+    small_heavy = small_side(heavy)
+    members = materialize(rows.select(key, member, weight.alias("weight")).join(small_heavy.select(key), key), "heavy-members")
+    hubs = materialize(members.groupBy(key, dealt_to(F.lit(HUBS), 0)).agg(F.min(member).alias(member)).select(key, member), "hubs")
+    everywhere = F.sequence(single, blocks("total") - 1)
+    first_pass = (rows.join(small_heavy, key, "left").join(small_side(hubs.withColumn("hub", F.lit(True))), [key, member], "left")
+                  .withColumn("cell", F.explode(F.when(F.col("total").isNull(), F.array(single)).when(F.col("hub"), everywhere)
+                                                .otherwise(F.array(dealt_to(blocks("total"), 1))))))
+    links = materialize(found(first_pass.drop("total"), F.col("hub").isNull()).distinct(), "group-links")
+
+    # Hubs come first in their cells, so rows connected to one are linked to it by name.
+    to_hub = members.select(key, F.col(member).alias("a")).distinct().join(links, "a").join(
+        small_side(hubs.withColumnRenamed(member, "b")), [key, "b"])
+    main = to_hub.groupBy(key, "b").count().groupBy(key).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    settled = materialize(to_hub.join(main, [key, "b"]).select(key, F.col("a").alias(member))
+                          .unionByName(main.select(key, F.col("b").alias(member))).distinct(), "settled-members")
+    rest = materialize(members.join(settled, [key, member], "left_anti"), "unsettled-members")
+    if rest.isEmpty():
+        return links
+    sizes = materialize(rest.groupBy(key).agg(F.sum("weight").alias("rest")).join(heavy, key)
+                        .select(key, blocks("rest").alias("rest_blocks"),
+                                F.greatest(F.ceil((F.col("total") - F.col("rest")) / limit), F.lit(1)).cast("long").alias("others")),
+                        "unsettled-groups")
+    own, of_rest = dealt_to(F.col("rest_blocks"), 2), F.sequence(single, F.col("rest_blocks") - 1)
+    across = F.transform(F.sequence(single, F.col("others") - 1), lambda other: other * F.col("rest_blocks") + own)
+    among = F.transform(F.filter(of_rest, lambda j: j != own), lambda j: (
+        F.col("others") + F.least(own, j)) * F.col("rest_blocks") + F.greatest(own, j))
+    beside = F.transform(of_rest, lambda j: dealt_to(F.col("others"), 3) * F.col("rest_blocks") + j)
+    marked = rest.select(key, member).distinct().withColumn("unsettled", F.lit(True))
+    second_pass = (rows.join(small_side(sizes), key).join(small_side(marked), [key, member], "left")
+                   .withColumn("cell", F.explode(F.when(F.col("unsettled"), F.concat(across, among)).otherwise(beside))))
+    return links.unionByName(found(second_pass.drop("rest_blocks", "others", "unsettled")))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

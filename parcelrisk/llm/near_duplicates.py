@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelrisk.session import materialize
 
-from .groups import bounded_cells, components, small_side, whole_groups
+from .groups import components, links_within, small_side, whole_groups
 from .words import WordHashes, grams, texts
 
 COORDINATES = 32
@@ -177,15 +177,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("digest").alias("digest")), "sets")
 
     posts = sets.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"), "digest")
-    candidates = components(bounded_cells(posts, "key", F.lit(1), POSTING_BLOCK, "doc_id")
-                            .mapInArrow(_candidates(needed), "a long, b long"))
+    candidates = components(links_within(posts, "key", F.lit(1), POSTING_BLOCK, "doc_id", _candidates(needed)))
 
     whole = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
              .join(small_side(candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("candidates"))),
                    "doc_id"))
     # A shingle is about six bytes of text, so text length stands for the size of the set.
-    cells = bounded_cells(whole, "candidates", F.octet_length("text") / 6 + 1, SHINGLE_BLOCK, "doc_id")
-    links = cells.mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) / 6 + 1
+    links = links_within(whole, "candidates", size, SHINGLE_BLOCK, "doc_id", _confirmed(shingle_words, percent))
     copies = (usable.select("doc_id", *same_set).join(sets.select(*same_set, "first_id"), same_set)
               .where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     found = components(links.unionByName(copies))
