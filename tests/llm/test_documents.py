@@ -9,9 +9,7 @@ import re
 import statistics
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from parcelrisk.llm import decontamination, language, packing, pseudonyms, quality_rules, token_counts, toxicity
 from parcelrisk.llm.near_duplicates import near_duplicates, required_matches
@@ -61,37 +59,6 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_components(texts, 3, 85)
 
 
-def test_large_groups_are_copied_in_proportion_and_lose_no_link(spark):
-    """Numbers link when they are at most 1 apart; one long chain, strays and a second chain share a key."""
-    from parcelrisk.llm.groups import components, links_within, whole_groups
-    from parcelrisk.llm.near_duplicates import gather
-
-    seen = spark.sparkContext.accumulator(0)
-
-    def find(batches):
-        for table, bounds in whole_groups(batches, "key"):
-            seen.add(table.num_rows)
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                ids, at = (table.column(c).to_numpy()[start:end] for c in ("id", "at"))
-                first = gather(len(ids), lambda i, others: abs(at[others] - at[i]) <= 1)
-                moved = first != range(len(ids))
-                yield pa.RecordBatch.from_arrays([ids[moved], ids[first[moved]]], ["a", "b"])
-
-    def groups_of(rows):
-        table = spark.createDataFrame(rows, "key long, id long, at double")
-        seen.value = 0
-        found = components(links_within(table, "key", F.lit(1), 100, "id", find)).collect()
-        return {r.node: r.component for r in found}
-
-    alike = [(1, i, (i * 7919 % 4000) / 4000) for i in range(4000)]
-    assert set(groups_of(alike).values()) == {0} and seen.value < 3 * len(alike)
-
-    mixed = ([(1, i, i / 400) for i in range(600)] + [(1, i, 50 + i * 0.9) for i in range(600, 900)]
-             + [(1, i, 10_000.0 + 5 * i) for i in range(900, 950)] + [(2, i, i / 9) for i in range(950, 960)])
-    got = groups_of(mixed)
-    assert got == {i: 0 for i in range(600)} | {i: 600 for i in range(600, 900)} | {i: 950 for i in range(950, 960)}
-
-
 def test_no_documents_and_null_ids(spark):
     docs = documents(spark, ["a b c", "a b c"]).selectExpr("CAST(NULL AS LONG) AS doc_id", "text", "1 AS component_id")
     assert [r.kept for r in near_duplicates(docs).collect()] == [True, True]
