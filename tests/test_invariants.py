@@ -4,6 +4,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,11 +26,26 @@ def search_mode(request, monkeypatch):
     if request.param == "growing":
         monkeypatch.setattr(geo, "PRUNE_MAX_CANDIDATES", 0)
     if request.param == "coarse-pruning":
-        # No pair budget: the coarsest cells, whose lists hold many candidates.
-        monkeypatch.setattr(geo, "PAIRS_PER_CORE", 0)
+        # Points are not halved: one coarse list holds many candidates.
+        monkeypatch.setattr(geo, "FEW_POINTS", 1_000_000)
     return request.param
 
 
+def test_search_compares_each_point_with_few_candidates():
+    """5,000 sellers among 20,000 points: the lists of both hold the nearest one and hardly any other."""
+    rng = np.random.default_rng(2)
+
+    def vectors(n):
+        lat, lng = np.radians(rng.uniform(-30, 5, n)), np.radians(rng.uniform(-70, -35, n))
+        return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=1)
+
+    points, sellers = vectors(20_000), vectors(5_000)
+    rows, chosen = geo.nearest_pairs(points, sellers)
+    assert len(rows) < 20_010 and np.array_equal(np.unique(rows), np.arange(20_000))
+    nearest = (points[:500] @ sellers.T).argmax(axis=1)
+    assert set(enumerate(nearest)) <= set(zip(rows, chosen))
+
+
 def test_grid_nearest_equals_brute_force(spark, search_mode):
     rnd = random.Random(3)
     # Made-up points, including poles, the date line and shared seller points.
