@@ -34,7 +34,6 @@ REMEMBERED_WORDS = 1_200_000
 TOGETHER = 10_000
 K1, B = 1.2, 0.75
 COMMON = 30
-SAMPLED_DOCUMENTS = 20_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 _NAMES = [column.split()[0] for column in PIECES.split(", ")]
@@ -233,27 +232,11 @@ def pack_shard(docs: list[np.ndarray], window: int = WINDOW) -> list[list[tuple[
     return sequences
 
 
-def term_rarity(docs: DataFrame, tokenizer: Broadcast, vocabulary: int) -> np.ndarray:
-    """How telling each token is, estimated from a sample, since it only guides which documents meet."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = np.zeros(vocabulary, np.int64), 0
-        for batch in batches:
-            for tokens in word_tokens(tokenizer.value).encode(texts(batch)):
-                counts[np.unique(tokens)] += 1
-                seen += 1
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *found.tolist()], pa.int64()),
-                                          pa.array([seen, *counts[found].tolist()], pa.int64())], ["token", "documents"])
-
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    sample = docs.select("text") if share == 1 else docs.select("text").sample(share, seed=0)
-    found = sample.mapInArrow(run, "token long, documents long").groupBy("token").agg(F.sum("documents")).collect()
-    spread = np.zeros(vocabulary + 1, np.int64)
-    for token, documents in found:
-        spread[token] = documents
-    rarity = np.log1p((spread[-1] - spread[:-1] + 0.5) / (spread[:-1] + 0.5))
+def term_rarity(spread: np.ndarray, documents: int) -> np.ndarray:
+    """How telling each token is, from the number of documents that hold it."""
+    rarity = np.log1p((documents - spread + 0.5) / (spread + 0.5))
     # A term of one document brings nothing together.
-    rarity[spread[:-1] < 2] = 0
+    rarity[spread < 2] = 0
     return rarity
 
 
@@ -268,25 +251,65 @@ def telling_terms(ids: np.ndarray, rarity: np.ndarray) -> tuple[int, int]:
 
 
 def encoded(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """``doc_id, first, second, size, ids``: each document's telling terms and its token ids as bytes."""
+    """``doc_id, size, ids``: each document's token ids as bytes.
+
+    Each task adds a row with size 0 whose ids are the number of its documents that hold each token.
+    """
     vocabulary = len(word_tokens(tokenizer.value).closing)
-    rarity = docs.sparkSession.sparkContext.broadcast(term_rarity(docs, tokenizer, vocabulary))
     kind = "<u2" if vocabulary <= 1 << 16 else "<u4"
 
+    def rows(ids: pa.Array, sizes: list[int], found: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(found, pa.binary())], ["doc_id", "size", "ids"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(tokenizer.value)
+        spread, last = np.zeros(vocabulary, "<i8"), np.zeros(vocabulary, np.int64)
         for batch in batches:
             ids, whole = batch.column("doc_id"), texts(batch)
             for at in range(0, len(whole), 256):
                 found = encoder.encode(whole[at:at + 256])
-                first, second = zip(*(telling_terms(tokens, rarity.value) for tokens in found))
-                yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, 256), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-                     pa.array(map(len, found), pa.int64()),
-                     pa.array([tokens.astype(kind).tobytes() for tokens in found], pa.binary())],
-                    ["doc_id", "first", "second", "size", "ids"])
+                for tokens in found:
+                    # Of equal tokens only the place written last finds itself again.
+                    places = np.arange(len(tokens))
+                    last[tokens] = places
+                    spread[tokens[last[tokens] == places]] += 1
+                yield rows(ids.slice(at, 256), list(map(len, found)), [tokens.astype(kind).tobytes() for tokens in found])
+        yield rows(pa.array([None], pa.int64()), [0], [spread.tobytes()])
+
+    return docs.mapInArrow(run, "doc_id long, size long, ids binary")
+
+
+def token_spread(stored: DataFrame, vocabulary: int) -> np.ndarray:
+    """The number of documents that hold each token, over all tasks' rows of ``encoded``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(vocabulary, np.int64)
+        for batch in batches:
+            for counts in batch.column("ids"):
+                total += np.frombuffer(counts.as_buffer(), "<i8")
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["token", "documents"])
+
+    counts = stored.where(F.col("size") == 0).select("ids").mapInArrow(run, "token long, documents long")
+    spread = np.zeros(vocabulary, np.int64)
+    # One row for each token of the vocabulary at most.
+    for token, documents in counts.groupBy("token").agg(F.sum("documents")).collect():
+        spread[token] = documents
+    return spread
+
+
+def with_telling_terms(stored: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """The documents of ``encoded`` with their two most telling terms, ``first`` and ``second``."""
+    shared = stored.sparkSession.sparkContext.broadcast(rarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [telling_terms(np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // size}"), shared.value)
+                     for ids, size in zip(batch.column("ids"), batch.column("size").to_pylist())]
+            first, second = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first, pa.int64()), pa.array(second, pa.int64())],
+                                             [*batch.schema.names, "first", "second"])
 
-    return docs.mapInArrow(run, "doc_id long, first long, second long, size long, ids binary")
+    return stored.where(F.col("size") > 0).mapInArrow(run, "doc_id long, size long, ids binary, first long, second long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -336,9 +359,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     stored = materialize(encoded(docs, shared), "encoded")
     # Ranges differ in size, so they aim below a shard to be rarely cut.
-    parts = 1 + (stored.agg(F.sum("size")).first()[0] or 0) * 4 // (3 * SHARD_TOKENS)
+    documents, tokens = stored.where(F.col("size") > 0).agg(F.count("*"), F.sum("size")).first()
+    parts = 1 + (tokens or 0) * 4 // (3 * SHARD_TOKENS)
+    spread = token_spread(stored, len(word_tokens(shared.value).closing))
+    telling = with_telling_terms(stored, term_rarity(spread, documents))
     order = ["first", "second", F.xxhash64("doc_id", "size")]
-    return (stored.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return (telling.repartitionByRange(parts, *order).sortWithinPartitions(*order)
             .select("doc_id", "size", "ids").mapInArrow(run, PIECES))
 
 

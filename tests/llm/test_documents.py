@@ -147,6 +147,19 @@ def test_token_counts_match_the_library(spark):
 
 
 @needs_tokenizers
+def test_packing_counts_the_documents_of_every_token(spark):
+    """A word of 20,003 documents is counted in all of them, however they are dealt to tasks."""
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    words = packing.WordTokens(source)
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("id AS doc_id", "if(id < 20003, 'river river', 'stone') AS text")
+    stored = packing.encoded(rows, spark.sparkContext.broadcast(source))
+    spread = packing.token_spread(stored, len(words.closing))
+    river, stone = (set(ids.tolist()) - {packing.END_OF_TEXT} for ids in words.encode([b"river", b"stone"]))
+    assert {int(spread[t]) for t in river - stone} == {20_003} and {int(spread[t]) for t in stone - river} == {9_997}
+    assert spread[packing.END_OF_TEXT] == 30_000
+
+
 def test_packing_holds_each_token_once(spark):
     import zlib
 
