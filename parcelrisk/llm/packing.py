@@ -19,6 +19,7 @@ from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,12 @@ SHARD_TOKENS = 4_000_000
 END_OF_TEXT = 2
 REMEMBERED_WORDS = 1_200_000
 TOGETHER = 10_000
+GROUP = 256
 K1, B = 1.2, 0.75
 COMMON = 30
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
+_MARKS = string.punctuation.encode()
 _NAMES = [column.split()[0] for column in PIECES.split(", ")]
 
 
@@ -63,6 +66,9 @@ class WordTokens:
         vocabulary = self.encoder.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # Whether letters and the punctuation after them are encoded apart.
+        self.apart = all(self.closing[found.ids].sum() == 2 for found in
+                         self.encoder.encode_batch_fast([f"a{mark}" for mark in string.punctuation], add_special_tokens=False))
         self._forget()
 
     def _forget(self) -> None:
@@ -76,59 +82,87 @@ class WordTokens:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum())), sizes
 
-    def _in_one_text(self, words: list[str], parts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _in_one_text(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and their number per word, from one text of all the words.
 
-        ``parts`` are the fewest parts that the tokenizer can split each word into.  Each part ends
-        in a closing token, so if there are no more of these than parts, they tell the words apart.
+        Each word ends in a closing token, so if there are no more of these than words, they tell
+        the words apart.
         """
         ids = np.array(self.encoder.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
         ends = np.flatnonzero(self.closing[ids]) + 1
-        last = np.cumsum(parts)
-        if len(ends) != last[-1]:
+        if len(ends) != len(words):
             return self._one_by_one(words)
-        return ids, np.diff(ends[last - 1], prepend=0)
-
-    def _learn(self, words: list[str]) -> None:
-        plain, parts, others = [], [], []
-        numbers: tuple[list[int], list[int]] = [], []
-        for number, word in enumerate(words, self.known):
-            letters = word.rstrip(string.punctuation)
-            if letters.isalpha():
-                plain.append(word)
-                parts.append(1 + (len(letters) < len(word)))
-                numbers[0].append(number)
-            else:
-                others.append(word)
-                numbers[1].append(number)
-        self.known += len(words)
+        return ids, np.diff(ends, prepend=0)
+
+    def _new(self) -> list[bytes]:
+        """Words that have a number but no ids yet."""
+        return list(islice(reversed(self.place), len(self.place) - self.known))[::-1]
+
+    def _all_letters(self, word: bytes) -> bool:
+        """Whether the word is letters only and stays so when the tokenizer normalises it."""
+        if word.isascii():
+            return word.isalpha()
+        text, normal = word.decode(), self.encoder.normalizer
+        return text.isalpha() and (normal is None or normal.normalize_str(text).isalpha())
+
+    def _learn(self) -> None:
+        joint: tuple[list[int], list[int], list[int]] = [], [], []
+        if self.apart:
+            for number, word in enumerate(self._new(), self.known):
+                letters = word.rstrip(_MARKS)
+                if len(letters) < len(word) and self._all_letters(letters):
+                    for own, value in zip(joint, (number, self.place[letters], self.place[word[len(letters):]])):
+                        own.append(value)
+        plain, others = ([], []), ([], [])
+        composed = set(joint[0])
+        for number, word in enumerate(map(bytes.decode, self._new()), self.known):
+            if number not in composed:
+                numbers, words = plain if word.isalpha() else others
+                numbers.append(number)
+                words.append(word)
+        self.known = len(self.place)
         self.starts, self.sizes = (_written(a, self.known - 1, np.zeros(1, np.int64)) for a in (self.starts, self.sizes))
-        encoded = [(numbers[0][i:i + TOGETHER], self._in_one_text(plain[i:i + TOGETHER], parts[i:i + TOGETHER]))
-                   for i in range(0, len(plain), TOGETHER)]
-        for own, (ids, sizes) in [*encoded, (numbers[1], self._one_by_one(others))]:
-            self.starts[own] = np.cumsum(sizes) - sizes + self.used
-            self.sizes[own] = sizes
-            self.ids = _written(self.ids, self.used, ids)
-            self.used += len(ids)
+        for i in range(0, len(plain[0]), TOGETHER):
+            self._remember(plain[0][i:i + TOGETHER], *self._in_one_text(plain[1][i:i + TOGETHER]))
+        self._remember(others[0], *self._one_by_one(others[1]))
+        if composed:
+            halves = np.array(joint[1:]).T
+            self._remember(joint[0], self._ids(halves.ravel()), self.sizes[halves].sum(axis=1))
+
+    def _remember(self, numbers: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts[numbers] = np.cumsum(sizes) - sizes + self.used
+        self.sizes[numbers] = sizes
+        self.ids = _written(self.ids, self.used, ids)
+        self.used += len(ids)
+
+    def _ids(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of words, one after the other."""
+        size = self.sizes[numbers]
+        ends = np.cumsum(size)
+        return self.ids[np.arange(size.sum()) + np.repeat(self.starts[numbers] - ends + size, size)]
 
     def encode(self, batch: list[bytes | None]) -> list[np.ndarray]:
         """Ids of each text, closed by the end-of-text id; a null text is empty."""
         if len(self.place) > REMEMBERED_WORDS:
             self._forget()
+        whole = pa.array([text or b"" for text in batch], pa.large_string())
         # Special strings are matched before lower-casing, so texts that may hold one keep their case.
-        words = [(t if b"<|" in t else t.lower()).split() if t else [] for t in batch]
-        places = [np.fromiter(map(self.place.__getitem__, own), np.int64, len(own)) for own in words]
+        whole = pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole))
+        # White space at either end of a text leaves an empty word, which has no ids.
+        words = pc.ascii_split_whitespace(whole)
+        distinct = words.flatten().dictionary_encode()
+        names = distinct.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self.place.__getitem__, names), np.int64, len(names))
         if len(self.place) > self.known:
-            new = list(islice(reversed(self.place), len(self.place) - self.known))
-            self._learn([word.decode() for word in reversed(new)])
-        found = []
-        for at in places:
-            size = self.sizes[at]
-            ends = np.cumsum(size)
-            total = int(ends[-1]) if len(ends) else 0
-            ids = np.full(total + 1, END_OF_TEXT, np.uint32)
-            ids[:total] = self.ids[np.arange(total) + np.repeat(self.starts[at] - ends + size, size)]
-            found.append(ids)
+            self._learn()
+        places = places[distinct.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(self.sizes[places])])[np.cumsum(pc.list_value_length(words).to_numpy())]
+        ids, found, start = self._ids(places), [], 0
+        for end in ends.tolist():
+            own = np.full(end - start + 1, END_OF_TEXT, np.uint32)
+            own[:-1] = ids[start:end]
+            found.append(own)
+            start = end
         return found
 
 
@@ -240,14 +274,25 @@ def term_rarity(spread: np.ndarray, documents: int) -> np.ndarray:
     return rarity
 
 
-def telling_terms(ids: np.ndarray, rarity: np.ndarray) -> tuple[int, int]:
-    """The text's two most telling terms, the better one first."""
-    terms, often = np.unique(ids, return_counts=True)
-    weight = rarity[terms] * often / (often + K1)
-    first = int(weight.argmax())
-    best = int(terms[first])
-    weight[first] = -1
-    return best, int(terms[weight.argmax()])
+def distinct_terms(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``document, term, often`` for each term of each text, in this order."""
+    keys = np.repeat(np.arange(len(docs), dtype=np.int64) << 32, [len(ids) for ids in docs]) | np.concatenate(docs)
+    keys.sort()
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first] >> 32, keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys))
+
+
+def telling_terms(docs: list[np.ndarray], rarity: np.ndarray) -> list[np.ndarray]:
+    """Each text's most telling term, and each text's second one.  No text may be without a term."""
+    doc, term, often = distinct_terms(docs)
+    weight = rarity[term] * often / (often + K1)
+    starts, found = np.searchsorted(doc, np.arange(len(docs))), []
+    for _ in range(2):
+        best = np.flatnonzero(weight == np.maximum.reduceat(weight, starts)[doc])
+        best = best[np.unique(doc[best], return_index=True)[1]]
+        found.append(term[best])
+        weight[best] = -1
+    return found
 
 
 def encoded(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -263,17 +308,13 @@ def encoded(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(tokenizer.value)
-        spread, last = np.zeros(vocabulary, "<i8"), np.zeros(vocabulary, np.int64)
+        spread = np.zeros(vocabulary, "<i8")
         for batch in batches:
             ids, whole = batch.column("doc_id"), texts(batch)
-            for at in range(0, len(whole), 256):
-                found = encoder.encode(whole[at:at + 256])
-                for tokens in found:
-                    # Of equal tokens only the place written last finds itself again.
-                    places = np.arange(len(tokens))
-                    last[tokens] = places
-                    spread[tokens[last[tokens] == places]] += 1
-                yield rows(ids.slice(at, 256), list(map(len, found)), [tokens.astype(kind).tobytes() for tokens in found])
+            for at in range(0, len(whole), GROUP):
+                found = encoder.encode(whole[at:at + GROUP])
+                spread += np.bincount(distinct_terms(found)[1], minlength=vocabulary)
+                yield rows(ids.slice(at, GROUP), list(map(len, found)), [tokens.astype(kind).tobytes() for tokens in found])
         yield rows(pa.array([None], pa.int64()), [0], [spread.tobytes()])
 
     return docs.mapInArrow(run, "doc_id long, size long, ids binary")
@@ -303,11 +344,13 @@ def with_telling_terms(stored: DataFrame, rarity: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [telling_terms(np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // size}"), shared.value)
-                     for ids, size in zip(batch.column("ids"), batch.column("size").to_pylist())]
-            first, second = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first, pa.int64()), pa.array(second, pa.int64())],
-                                             [*batch.schema.names, "first", "second"])
+            docs = [np.frombuffer(ids.as_buffer(), f"<u{len(ids.as_buffer()) // size}")
+                    for ids, size in zip(batch.column("ids"), batch.column("size").to_pylist())]
+            pairs = [telling_terms(docs[at:at + GROUP], shared.value) for at in range(0, len(docs), GROUP)]
+            if pairs:
+                first, second = map(np.concatenate, zip(*pairs))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first), pa.array(second)],
+                                                 [*batch.schema.names, "first", "second"])
 
     return stored.where(F.col("size") > 0).mapInArrow(run, "doc_id long, size long, ids binary, first long, second long")
 
@@ -328,6 +371,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every document is encoded by now, so the words that this worker remembers only take up memory.
+        word_tokens.cache_clear()
         sequence = TaskContext.get().partitionId() << 36
         names: list[int | None] = []
         held: list[np.ndarray] = []

@@ -215,6 +215,24 @@ def test_words_encoded_apart_equal_whole_texts():
         assert words.encode([text and text.encode()])[0].tolist() == wanted
 
 
+@needs_tokenizers
+def test_words_with_punctuation_are_learned_from_their_parts(monkeypatch):
+    """The tokenizer gets each run of letters once, whatever punctuation follows it."""
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words, given = packing.WordTokens(file.read()), []
+    encode = words._in_one_text
+    monkeypatch.setattr(words, "_in_one_text", lambda plain: given.extend(plain) or encode(plain))
+    words.encode([b"river, stone. river", b"River; (stone) stone!?"])
+    assert sorted(given) == ["river", "stone"]
+
+
+def test_telling_terms_are_rare_in_others_and_frequent_in_their_text():
+    rarity = np.array([0.1, 2.0, 2.0, 3.0])
+    docs = [np.array(ids, np.uint16) for ids in ([0, 1, 2, 2, 0], [3, 0, 0], [0], [2, 1])]
+    first, second = packing.telling_terms(docs, rarity)
+    assert first.tolist() == [2, 3, 0, 1] and second.tolist() == [1, 0, 0, 2]
+
+
 def test_neighbours_rank_shared_rare_terms_first():
     docs = [np.array(x, np.uint32) for x in ([1, 2, 3, 9], [5, 6, 7, 9], [1, 2, 8, 9], [4, 4, 4, 9])]
     best = packing.Neighbours(docs).of(docs[0], np.array([False, True, True, True]), 3)
