@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelrisk.operators import logistic
 from parcelrisk.operators import modeling as md
 from parcelrisk.plans import training
 from parcelrisk.session import shared_path
@@ -92,6 +93,32 @@ def test_logistic_matches_direct_newton_solution(spark):
     assert np.max(np.abs(got - want)) < 1e-4
 
 
+def test_logistic_reaches_the_optimum_in_a_few_passes(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("CAST(id % 97 AS DOUBLE) AS distance_km", "concat('k', id % 40) AS route_pair",
+                                        "CAST(id % 7 = 0 OR id % 97 > 80 AS INT) AS is_delayed")
+    passes, totals = [], logistic._totals
+    monkeypatch.setattr(logistic, "_totals", lambda *a: passes.append(1) or totals(*a))
+    pre = md.fit_preprocessor(rows, ["distance_km"], ["route_pair"], scale=True)
+    model = md.train_logistic(rows, pre)
+    assert len(passes) <= 10
+    _loss, gradient, _second = totals(pre.coded(rows, [F.col("is_delayed").cast("double").alias("label"),
+                                                       md.weight_column("is_delayed", *md.balanced_weights(
+                                                           *md.class_counts(rows)).values()).alias("weight")]), model)
+    assert np.abs(gradient[:-1] + model.coefficients[:-1]).max() < 1e-4 and abs(gradient[-1]) < 1e-4
+
+
+def test_rows_coded_once_serve_models_with_fewer_columns(spark):
+    rows = spark.createDataFrame([(1.0, 5.0, "a", None, 0), (None, 7.0, "b", "x", 1), (4.0, None, None, "y", 1)],
+                                 "distance_km double, purchase_hour double, month string, route_pair string, is_delayed int")
+    every, coded = md.code_rows(rows, ["distance_km", "purchase_hour", "month", "route_pair"])
+    for scale in (False, True):
+        own = md.fit_preprocessor(rows, ["purchase_hour"], ["route_pair"], scale=scale)
+        part = every.narrowed(["purchase_hour", "route_pair"], scale)
+        assert part == own
+        names = ["number_0", "place_0"]
+        assert sorted(coded.of(part).select(*names).collect()) == sorted(own.coded(rows).select(*names).collect())
+
+
 def test_unseen_category_sets_no_slot(spark):
     train = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "month string, promised_lead_days double")
     pre = md.fit_preprocessor(train, ["promised_lead_days"], ["month"], scale=False)
